@@ -152,7 +152,7 @@ class GroupStatsSpec:
         base = list(self.num_stats if column in self.numeric else self.cat_stats)
         if self.quartiles:
             base += [q for q in QUARTILES if q not in base]
-        if self.extension and column in self.numeric:
+        if self.extension:
             base += [s for s in EXTENSION_BASE if s not in base]
         return base
 
@@ -197,7 +197,7 @@ def group_lookup(df: DataFrame, spec: GroupStatsSpec, weight: str | None = None)
 
 def with_extension(lookup: DataFrame, spec: GroupStatsSpec, key_value: Column | None) -> list[Column]:
     cols = []
-    for c in spec.numeric:
+    for c in spec.numeric + spec.categorical:
         base = {s: col(stat_name(c, spec.keys, s)) for s in EXTENSION_BASE}
         for name, expr in extension_columns(c, spec.keys, key_value, base).items():
             cols.append(expr.alias(name))
@@ -230,7 +230,7 @@ class GroupStatsModel:
         names = self.spec.output_names()
         if self.spec.extension:
             key_value = col(self.spec.keys[0]) if len(self.spec.keys) == 1 else None
-            for c in self.spec.numeric:
+            for c in self.spec.numeric + self.spec.categorical:
                 base = {s: F.lit(0.0) for s in EXTENSION_BASE}
                 names += [n for n in extension_columns(c, self.spec.keys, key_value, base)
                           if n not in names]
@@ -238,7 +238,11 @@ class GroupStatsModel:
 
 
 def fit_group_stats(df: DataFrame, spec: GroupStatsSpec) -> GroupStatsModel:
-    return GroupStatsModel(spec, group_lookup(df, spec))
+    """Computes the lookup now and checkpoints it: it has one row per key value,
+    and later plans read it instead of repeating the aggregation."""
+    from foldwise.sources.tables import shared_dir
+    shared_dir(df.sparkSession)
+    return GroupStatsModel(spec, group_lookup(df, spec).checkpoint(eager=True))
 
 
 def transfer_by_key(train: DataFrame, rows: DataFrame, keys: Sequence[str],

@@ -23,10 +23,6 @@ def _present(df: DataFrame, c: str):
     return present(col(c)) if _is_fractional(df, c) else col(c).isNotNull()
 
 
-def _clean(df: DataFrame, c: str):
-    return nan_to_null(col(c)) if _is_fractional(df, c) else col(c)
-
-
 def completeness(df: DataFrame) -> DataFrame:
     """(column, data_type, non_null, total, share): values neither NULL nor NaN;
     empty strings count as present."""
@@ -82,17 +78,23 @@ def column_std(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return one.select(rows).select("r.column", "r.n", "r.std")
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def correlation_matrix(df: DataFrame, columns: Sequence[str],
+                       targets: Sequence[str] | None = None) -> DataFrame:
     """(a, b, n, r) for every ordered pair, a = b included, over the rows where
-    both values are present. r is NULL for n < 2 or a constant column."""
+    both values are present. r is NULL for n < 2 or a constant column. With
+    ``targets`` only pairs that involve a target column are computed."""
     aggs = []
-    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))
+             if targets is None or columns[i] in targets or columns[j] in targets]
     for i, j in pairs:
         a = nan_to_null(col(columns[i]).cast("double"))
         b = nan_to_null(col(columns[j]).cast("double"))
         both = a.isNotNull() & b.isNotNull()
+        am, bm = F.when(both, a), F.when(both, b)
+        varying = (F.min(am) < F.max(am)) & (F.min(bm) < F.max(bm))
+        r = F.try_divide(F.covar_samp(am, bm), F.stddev_samp(am) * F.stddev_samp(bm))
         aggs += [F.count_if(both).alias(f"_n{i}_{j}"),
-                 F.corr(F.when(both, a), F.when(both, b)).alias(f"_r{i}_{j}")]
+                 F.when(varying, r).alias(f"_r{i}_{j}")]
     one = df.agg(*aggs)
     items = []
     for i, j in pairs:
@@ -101,8 +103,9 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         if i == j:
             r = F.when(r.isNotNull(), F.lit(1.0))
         else:
-            r = F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))
-        for a, b in {(columns[i], columns[j]), (columns[j], columns[i])}:
+            # least/greatest skip NULLs, so clamp only present values.
+            r = F.when(r.isNotNull(), F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0)))
+        for a, b in sorted({(columns[i], columns[j]), (columns[j], columns[i])}):
             items.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
                                   F.col(f"_n{i}_{j}").alias("n"), r.alias("r")))
     return one.select(F.explode(F.array(*items)).alias("x")).select("x.*")
@@ -146,7 +149,9 @@ def donor_column(df: DataFrame, target: str, candidates: Sequence[str]) -> DataF
     for i, c in enumerate(candidates):
         x = col(c).cast("double")
         aggs += [F.count_if(~present(x)).alias(f"_m{i}"),
-                 F.corr(F.when(t.isNotNull(), x), t).alias(f"_r{i}"),
+                 F.try_divide(F.covar_samp(F.when(t.isNotNull(), x), t),
+                              F.stddev_samp(F.when(t.isNotNull(), x)) * F.stddev_samp(t))
+                 .alias(f"_r{i}"),
                  F.count_if(t.isNotNull() & present(x)).alias(f"_n{i}")]
     row = df.agg(*aggs).first()
     best = None
