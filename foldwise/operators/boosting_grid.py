@@ -1,0 +1,184 @@
+"""Many boosted forests fitted together, for hyper-parameter search.
+
+Trials that share the sampling settings (seed, row and feature ratios) draw the
+same rows and features in every round, so their trees can grow in the same Spark
+jobs: each level is one aggregation keyed by (trial, node, feature, value), and
+rows are routed by a broadcast join with the level's splits (one row per trial
+and node). Per-trial parameters (lambda, gamma, cover, quantiles, depth) are
+columns of a small broadcast table. A shorter forest is a prefix of a longer
+one with the same other parameters, so one fit per parameter combination serves
+every epoch count. Held-out rows ride along in the same state (never sampled),
+so their margins, and the metrics at any epoch, come from the same passes.
+"""
+
+from __future__ import annotations
+
+import time
+from collections.abc import Sequence
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from foldwise.functions.columns import col
+from foldwise.operators.boosting import (BoostParams, Node, round_features, sigmoid,
+                                         _round_sample)
+from foldwise.operators.metrics import with_ratios
+
+
+def _similarity(g: Column, h: Column) -> Column:
+    return g * g / (h + F.col("lam") + F.lit(1e-5))
+
+
+def _level(cur: DataFrame, feats: Sequence[str], params: DataFrame) -> DataFrame:
+    """Best split per (trial, node) and node totals, for one level."""
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"),
+                 F.when(~F.isnan(col(f).cast("double")), col(f).cast("double")).alias("x"))
+        for f in feats])).alias("_kv")
+    long = cur.filter(F.col("_sample") & (F.col("node") > 0)).select(
+        "trial", "node", "g", "h", stacked).select("trial", "node", "g", "h", "_kv.feature", "_kv.x")
+    stats = long.groupBy("trial", "node", "feature", "x").agg(
+        F.sum("g").alias("g"), F.sum("h").alias("h"), F.count("*").alias("n"))
+    totals = stats.groupBy("trial", "node", "feature").agg(
+        F.sum("g").alias("node_g"), F.sum("h").alias("node_w"), F.sum("n").alias("node_n")
+    ).groupBy("trial", "node").agg(F.first("node_g").alias("node_g"),
+                                   F.first("node_w").alias("node_w"),
+                                   F.first("node_n").alias("node_n"))
+    w_nf = Window.partitionBy("trial", "node", "feature")
+    w_run = w_nf.orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    run = stats.filter(F.col("x").isNotNull()).select(
+        "trial", "node", "feature", "x", "h",
+        F.sum("g").over(w_run).alias("cg"), F.sum("h").over(w_run).alias("ch"),
+        F.sum("n").over(w_run).alias("cn"), F.sum("h").over(w_nf).alias("wf"),
+        F.count("*").over(w_nf).alias("distinct"))
+    run = run.join(F.broadcast(params), "trial")
+    step = F.col("wf") / (F.col("q") + 1)
+
+    def crossed(c: Column) -> Column:
+        k = F.ceil((c - F.lit(1e-5)) / step) - 1
+        return F.least(F.greatest(k, F.lit(0)), F.col("q"))
+
+    cands = run.filter((F.col("distinct") <= F.col("q")) |
+                       (crossed(F.col("ch")) > crossed(F.col("ch") - F.col("h"))))
+    cands = cands.join(totals, ["trial", "node"])
+    gl, hl = F.col("cg"), F.col("ch")
+    gain = (_similarity(gl, hl) + _similarity(F.col("node_g") - gl, F.col("node_w") - hl)
+            - _similarity(F.col("node_g"), F.col("node_w")))
+    gains = cands.filter((F.col("cn") > 0) & (F.col("node_n") - F.col("cn") > 0)).withColumn(
+        "gain", gain).filter((F.col("gain") > F.col("gamma")) &
+                             (F.col("node_w") > F.col("cover")))
+    pos = F.create_map(*[x for i, f in enumerate(feats) for x in (F.lit(f), F.lit(i))])
+    w = Window.partitionBy("trial", "node").orderBy(F.round("gain", 9).desc(), F.col("x").asc(),
+                                                     pos[F.col("feature")])
+    best = gains.withColumn("_rk", F.row_number().over(w)).filter("_rk = 1").select(
+        "trial", "node", "feature", F.col("x").alias("threshold"), "gain")
+    return totals.join(best, ["trial", "node"], "left")
+
+
+def fit_forests(rows: DataFrame, features: Sequence[str], label: str, id_col: str,
+                trials: Sequence[BoostParams], holdout: str = "_holdout",
+                checkpoint_every: int = 1, on_round=None) -> list[list]:
+    """Fits one forest per trial on the rows where ``holdout`` is false. Returns,
+    per trial, the list of trees by round (None for a skipped round).
+    ``on_round(r, state)`` is called after round r with the state table
+    (trial, id, y, margin, holdout) so callers can score held-out rows."""
+    from foldwise.sources.tables import shared_dir
+    spark = rows.sparkSession
+    shared_dir(spark)
+    first = trials[0]
+    if any((t.seed, t.feature_ratio, t.sample_ratio) !=
+           (first.seed, first.feature_ratio, first.sample_ratio) for t in trials):
+        raise ValueError("trials fitted together must share seed and sampling ratios")
+    params = spark.createDataFrame(
+        [(i, float(t.reg_lambda), float(t.gamma), float(t.cover), float(t.learning_rate),
+          int(t.quantiles), int(t.tree_height)) for i, t in enumerate(trials)],
+        "trial int, lam double, gamma double, cover double, lr double, q int, height int")
+    state = rows.select(col(id_col).alias("_id"), *[col(f) for f in features],
+                        col(label).cast("double").alias("_y"), col(holdout).alias("_holdout"),
+                        F.explode(F.array(*[F.lit(i) for i in range(len(trials))])).alias("trial"),
+                        F.lit(0.0).alias("_margin"))
+    state = state.checkpoint(eager=True)
+    forests: list[list] = [[] for _ in trials]
+    for rnd in range(max(t.epoch for t in trials)):
+        active = [i for i, t in enumerate(trials) if t.epoch > rnd]
+        feats = round_features(features, first, rnd)
+        p = sigmoid(F.col("_margin"))
+        cur = state.filter(F.col("trial").isin(active)).select(
+            "trial", "_id", "_y", "_holdout", "_margin", *[col(f) for f in feats],
+            (~F.col("_holdout") & _round_sample(F.col("_id"), first, rnd)).alias("_sample"),
+            (F.col("_y") - p).alias("g"), (p * (F.lit(1.0) - p)).alias("h"),
+            F.lit(1).alias("node")).persist(StorageLevel.MEMORY_AND_DISK)
+        trees = {i: {} for i in active}
+        depth = 0
+        opened = True
+        while opened and feats:
+            level = _level(cur, feats, params).collect()
+            splits = []
+            for r in level:
+                i, n = r["trial"], r["node"]
+                if r["feature"] is not None and depth < trials[i].tree_height:
+                    trees[i][n] = Node(n, r["node_w"], r["feature"], float(r["threshold"]),
+                                       float(r["gain"]))
+                    splits.append((i, n, r["feature"], float(r["threshold"])))
+                else:
+                    lam = trials[i].reg_lambda
+                    trees[i][n] = Node(n, r["node_w"],
+                                       leaf_value=r["node_g"] / (r["node_w"] + lam + 1e-5))
+            opened = bool(splits)
+            split_df = spark.createDataFrame(
+                splits or [(-1, -1, "", 0.0)],
+                "trial int, node int, _feature string, _threshold double")
+            x = None
+            for f in feats:
+                x = (F.when(F.col("_feature") == f, col(f).cast("double")) if x is None
+                     else x.when(F.col("_feature") == f, col(f).cast("double")))
+            go_left = x <= F.col("_threshold")
+            child = F.when(F.col("_feature").isNull(), -F.abs(F.col("node"))).otherwise(
+                F.when(go_left, 2 * F.col("node")).otherwise(2 * F.col("node") + 1))
+            routed = cur.join(F.broadcast(split_df), ["trial", "node"], "left").withColumn(
+                "node", F.when(F.col("node") > 0, child).otherwise(F.col("node"))).drop(
+                "_feature", "_threshold").persist(StorageLevel.MEMORY_AND_DISK)
+            routed.count()
+            cur.unpersist()
+            cur = routed
+            depth += 1
+        leaves = [(i, n, float(nd.leaf_value)) for i, t in trees.items() for n, nd in t.items()
+                  if nd.is_leaf]
+        grown = bool(leaves)
+        for i in active:
+            forests[i].append(trees[i] if grown and trees[i] else None)
+        if grown:
+            leaf_df = spark.createDataFrame(leaves, "trial int, leaf int, _leaf double")
+            moved = cur.withColumn("leaf", F.abs(F.col("node"))).join(
+                F.broadcast(leaf_df), ["trial", "leaf"], "left").join(
+                F.broadcast(params.select("trial", "lr")), "trial")
+            moved = moved.select("trial", "_id", "_y", "_holdout", *[col(f) for f in features
+                                                                      if f in moved.columns],
+                                 (F.col("_margin") + F.col("lr") * F.coalesce("_leaf", F.lit(0.0)))
+                                 .alias("_margin"))
+            updated = moved.select("trial", "_id", "_margin")
+            state = state.join(updated.withColumnRenamed("_margin", "_new"), ["trial", "_id"],
+                               "left").withColumn(
+                "_margin", F.coalesce(F.col("_new"), F.col("_margin"))).drop("_new")
+            if (rnd + 1) % checkpoint_every == 0:
+                state = state.checkpoint(eager=True)
+        cur.unpersist()
+        if on_round is not None:
+            on_round(rnd, state)
+    return forests
+
+
+def holdout_metrics(state: DataFrame, trials: Sequence[int]) -> DataFrame:
+    """Confusion counts and ratios per trial on held-out rows of the state."""
+    held = state.filter(F.col("_holdout") & F.col("trial").isin(list(trials)))
+    pred = F.when(sigmoid(F.col("_margin")) > 0.5, 1).otherwise(0)
+    y = F.col("_y").cast("int")
+    counts = held.groupBy("trial").agg(
+        F.count_if((y == 1) & (pred == 1)).alias("tp"), F.count_if((y == 0) & (pred == 1)).alias("fp"),
+        F.count_if((y == 1) & (pred == 0)).alias("fn"), F.count_if((y == 0) & (pred == 0)).alias("tn"))
+    return with_ratios(counts)
+
+
+def elapsed_since(start: float) -> float:
+    return time.time() - start

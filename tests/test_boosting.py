@@ -66,3 +66,32 @@ def test_weighted_candidates_take_all_values_when_few(spark):
     stats = bst.level_statistics(df, ["x"], F.lit(1))
     got = sorted(r.x for r in bst.weighted_candidates(stats, 5).collect())
     assert got == [1.0, 2.0]
+
+
+def test_resumed_search_repeats_no_trial(spark, tmp_path):
+    from foldwise.plans.tuning import RESULT_SCHEMA, pending, resume_search
+    from foldwise.sources.tables import TRIAL_PARAMS
+    # A made-up two-point search space over epochs and depths, one point already logged.
+    space = spark.createDataFrame(
+        [("epoch", 0, [1.0, 2.0], 1.0), ("reg_lambda", 1, [1.0], 1.0), ("gamma", 2, [0.0], 0.0),
+         ("cover", 3, [0.0], 0.0), ("learning_rate", 4, [0.3], 0.3), ("quantiles", 5, [5.0], 5.0),
+         ("tree_height", 6, [1.0, 2.0], 1.0), ("feature_ratio", 7, [1.0], 1.0),
+         ("sample_ratio", 8, [1.0], 1.0)],
+        "param string, position int, grid array<double>, default_value double")
+    rows = [(i, float(i % 7), float(i % 3), i % 2, "train" if i < 80 else "validation")
+            for i in range(100)]
+    data = spark.createDataFrame(rows, "id long, a double, b double, y int, split string")
+    log_path = str(tmp_path / "log")
+    logged = spark.createDataFrame(
+        [(1, 1, 0, 0, 0.3, 5, 1, 1.0, 1.0, 1.0, None, None, None, None, None, None)], RESULT_SCHEMA)
+    logged.write.parquet(log_path)
+    first = resume_search(data, ["a", "b"], "y", "id", space, log_path)
+    assert first.count() == 3
+    log = spark.read.parquet(log_path)
+    assert pending(space, log).count() == 0
+    again = resume_search(data, ["a", "b"], "y", "id", space, log_path)
+    assert again.count() == 0
+    sizes = [sum(int(x) for x in r.confusion.replace("[", " ").replace("]", " ").split())
+             for r in first.collect()]
+    assert sizes == [20, 20, 20]
+    assert set(first.columns) >= set(TRIAL_PARAMS)
