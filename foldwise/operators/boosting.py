@@ -197,9 +197,13 @@ def grow_tree(rows: DataFrame, features: Sequence[str], params: BoostParams,
         if depth < depth_limit:
             cands = weighted_candidates(stats, params.quantiles)
             best = best_splits(split_gains(cands, lam), features, params.gamma)
-            best = best.filter(F.col("node_w") > F.lit(float(params.cover)))
-            found = {r["node"]: r for r in best.select("node", "feature", "x", "gain").collect()}
-        sums = {r["node"]: (r["node_g"], r["node_w"]) for r in totals.collect()}
+            best = best.filter(F.col("node_w") > F.lit(float(params.cover))).select(
+                "node", "feature", "x", "gain")
+            level_rows = totals.join(best, "node", "left").collect()
+            found = {r["node"]: r for r in level_rows if r["feature"] is not None}
+        else:
+            level_rows = totals.collect()
+        sums = {r["node"]: (r["node_g"], r["node_w"]) for r in level_rows}
         nxt = []
         for n in open_nodes:
             if n not in sums:

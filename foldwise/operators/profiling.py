@@ -83,32 +83,34 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str],
     """(a, b, n, r) for every ordered pair, a = b included, over the rows where
     both values are present. r is NULL for n < 2 or a constant column. With
     ``targets`` only pairs that involve a target column are computed."""
-    aggs = []
     pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))
              if targets is None or columns[i] in targets or columns[j] in targets]
-    for i, j in pairs:
-        a = nan_to_null(col(columns[i]).cast("double"))
-        b = nan_to_null(col(columns[j]).cast("double"))
-        both = a.isNotNull() & b.isNotNull()
-        am, bm = F.when(both, a), F.when(both, b)
-        varying = (F.min(am) < F.max(am)) & (F.min(bm) < F.max(bm))
-        r = F.try_divide(F.covar_samp(am, bm), F.stddev_samp(am) * F.stddev_samp(bm))
-        aggs += [F.count_if(both).alias(f"_n{i}_{j}"),
-                 F.when(varying, r).alias(f"_r{i}_{j}")]
-    one = df.agg(*aggs)
-    items = []
-    for i, j in pairs:
-        r = F.col(f"_r{i}_{j}")
-        r = F.when(F.isnan(r), None).otherwise(r)
-        if i == j:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        else:
-            # least/greatest skip NULLs, so clamp only present values.
-            r = F.when(r.isNotNull(), F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0)))
-        for a, b in sorted({(columns[i], columns[j]), (columns[j], columns[i])}):
-            items.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                                  F.col(f"_n{i}_{j}").alias("n"), r.alias("r")))
-    return one.select(F.explode(F.array(*items)).alias("x")).select("x.*")
+    values = [nan_to_null(col(c).cast("double")) for c in columns]
+    # One row per input row and pair keeps the aggregation narrow (a few
+    # aggregates keyed by pair) instead of one very wide aggregate.
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), values[i].alias("a"),
+                 values[j].alias("b")) for i, j in pairs])).alias("_p")
+    long = df.select(stacked).select("_p.*").filter(F.col("a").isNotNull() & F.col("b").isNotNull())
+    a, b = F.col("a"), F.col("b")
+    varying = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    per = long.groupBy("i", "j").agg(
+        F.count("*").alias("n"),
+        F.when(varying, F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b)))
+        .alias("r"))
+    r = F.when(F.isnan("r"), None).otherwise(F.col("r"))
+    # least/greatest skip NULLs, so clamp only present values.
+    r = F.when(F.col("i") == F.col("j"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(
+        F.when(r.isNotNull(), F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))))
+    names = F.array(*[F.lit(c) for c in columns])
+    frame = df.sparkSession.createDataFrame(pairs, "i int, j int")
+    full = frame.join(per, ["i", "j"], "left").select(
+        "i", "j", F.coalesce("n", F.lit(0)).alias("n"), r.alias("r"))
+    mirrored = full.select(F.explode(F.array_distinct(F.array(
+        F.struct(F.col("i").alias("x"), F.col("j").alias("y")),
+        F.struct(F.col("j").alias("x"), F.col("i").alias("y"))))).alias("o"), "n", "r")
+    return mirrored.select(names[F.col("o.x")].alias("a"), names[F.col("o.y")].alias("b"),
+                           F.col("n").cast("long").alias("n"), "r")
 
 
 def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
