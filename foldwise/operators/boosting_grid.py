@@ -13,7 +13,6 @@ so their margins, and the metrics at any epoch, come from the same passes.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -179,6 +178,3 @@ def holdout_metrics(state: DataFrame, trials: Sequence[int]) -> DataFrame:
         F.count_if((y == 1) & (pred == 0)).alias("fn"), F.count_if((y == 0) & (pred == 0)).alias("tn"))
     return with_ratios(counts)
 
-
-def elapsed_since(start: float) -> float:
-    return time.time() - start

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -98,9 +97,3 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-__all__ = ["PASSENGER_SCHEMA", "SCORING_SCHEMA", "TRIAL_LOG_SCHEMA", "TRIAL_PARAMS",
-           "read_table", "shared_dir", "scratch_path", "exists", "list_dirs", "local_path", "os"]
