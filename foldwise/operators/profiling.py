@@ -49,7 +49,13 @@ def approx_distinct(df: DataFrame, rsd: float = 0.01, exact_below: int = 100) ->
     """(column, distinct): HyperLogLog++ estimates of distinct non-NULL values per
     column; columns estimated near or below ``exact_below`` are recounted exactly
     in a second pass, which is cheap precisely because they have few values."""
-    est = df.agg(*[F.approx_count_distinct(col(c), rsd).alias(c) for c in df.columns]).first()
+    # One sketch per column over a long (column, value-as-text) view: a narrow
+    # grouped aggregate instead of one very wide sketch buffer per task. Text is
+    # an injective rendering of every type here, and NaN is one value 'NaN'.
+    long_all = to_long(df, [], df.columns, cast="string")
+    est = {c: 0 for c in df.columns}
+    est.update({r["column"]: r["d"] for r in long_all.groupBy("column").agg(
+        F.approx_count_distinct("value", rsd).alias("d")).collect()})
     small = [c for c in df.columns if est[c] <= exact_below * 1.5]
     exact = {}
     if small:
