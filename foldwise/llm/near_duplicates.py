@@ -7,9 +7,9 @@ after the full shingle sets are compared.
 
 No group of colliding documents is expanded into all its pairs. Texts with equal
 sets are collapsed first. Each text is then compared with the smallest text it
-collides with, which joins large families. Only members of a table that are still in
-different components are compared with each other, leaving out the largest of these
-components as a starting point, so no link between components is lost.
+collides with, which joins large families. Only texts that still have a likely partner
+in another component are then compared with each other, in blocks, so no link between
+components is lost.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from foldwise.sources.tables import read_table
 
 HALVES, ROWS = 16, 3
 SKETCH_BITS = 4
+#: Texts compared at once, all with all, where components remain to be joined.
+BLOCK = 128
 _SEEDS = mix(np.arange(1, 2 * HALVES * ROWS + 1, dtype=np.uint64)).reshape(2, -1)
 
 
@@ -94,14 +96,19 @@ def _alike(a: str, b: str, percent: int) -> str:
             f" AND bit_count({differ}) <= {most_differences(percent)}")
 
 
-def _confirmed(documents: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs (a, b) whose full shingle sets are as similar as asked."""
+def _shingles(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """Full shingle sets ``id, grams`` of the wanted ids."""
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in slices(batches):
             sets = [s.tobytes() for s in shingle_sets(batch.column("text"), width, hasher)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], ["id", "grams"])
 
+    return documents.join(wanted, "id").mapInArrow(to_sets, "id long, grams binary")
+
+
+def _confirmed(documents: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (a, b) whose full shingle sets are as similar as asked."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -113,7 +120,7 @@ def _confirmed(documents: DataFrame, pairs: DataFrame, width: int, percent: int)
 
     pairs = stored(pairs, "pairs")
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = stored(documents.join(wanted, "id").mapInArrow(to_sets, "id long, grams binary"), "shingles")
+    sets = stored(_shingles(documents, wanted, width), "shingles")
     return (pairs.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")
             .mapInArrow(compare, "a long, b long"))
 
@@ -152,8 +159,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
             .join(sketches.alias("p"), F.col("a") == F.col("p.id")).join(sketches.alias("q"), F.col("b") == F.col("q.id"))
             .where(_alike("p", "q", percent)).select("a", "b"))
     links = stored(_confirmed(documents, star, width, percent), "links")
-    rest = _between_components(members, connected_components(links, "a", "b"), sketches, percent)
-    links = links.union(_confirmed(documents, rest, width, percent))
+    links = links.union(_missed_links(documents, members, connected_components(links, "a", "b"), sketches, width, percent))
 
     component = connected_components(links, "a", "b").withColumnRenamed("node", "least")
     least = texts.select("print_a", "print_b", F.col("id").alias("least")).join(component, "least", "left")
@@ -162,17 +168,68 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
             .withColumn("kept", F.col("id") == F.col("component")))
 
 
-def _between_components(members: DataFrame, component: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Colliding pairs in different components. In each table, one side leaves out the
-    largest component, so the work is members times those outside it."""
-    placed = (members.select("key", "id").join(component.withColumnRenamed("node", "id"), "id", "left")
+def _missed_links(documents: DataFrame, members: DataFrame, component: DataFrame, sketches: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between texts that collide but are still in different components.
+
+    Semi-joins pick the texts that have such a partner, without listing the pairs. These
+    texts are split into families that share tables, and families into blocks. Pairs of
+    blocks are compared on full sets; each returns one link for two components.
+    """
+    placed = (members.join(component.withColumnRenamed("node", "id"), "id", "left")
               .withColumn("component", F.coalesce("component", "id")))
     sizes = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     mixed = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts")).where("parts > 1")
     placed = stored(placed.join(mixed.select("key", F.col("top.component").alias("top")), "key").join(sketches, "id"), "mixed")
-    few, every = placed.where("component != top").alias("p"), placed.alias("q")
-    return (few.join(every, (F.col("p.key") == F.col("q.key")) & (F.col("p.component") != F.col("q.component")) & F.expr(_alike("p", "q", percent)))
-            .select(F.least("p.id", "q.id").alias("a"), F.greatest("p.id", "q.id").alias("b")).distinct())
+
+    few, every = placed.where("component != top"), placed
+    meet = (F.col("p.key") == F.col("q.key")) & (F.col("p.component") != F.col("q.component")) & F.expr(_alike("p", "q", percent))
+    open_texts = stored(few.alias("p").join(every.alias("q"), meet, "left_semi").select("id", "component")
+                        .union(every.alias("p").join(few.alias("q"), meet, "left_semi").select("id", "component")).distinct(), "open")
+    tables = placed.join(open_texts.select("id"), "id").select("least", "id").distinct()
+    family = connected_components(tables, "least", "id").toDF("id", "family")
+    open_texts = stored(open_texts.join(family, "id", "left").withColumn("family", F.coalesce("family", "id")), "families")
+    blocks = open_texts.groupBy("family").agg((F.floor(F.count("*") / BLOCK) + 1).alias("blocks"))
+    blocks = stored(open_texts.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+                    .join(_shingles(documents, open_texts.select("id"), width), "id")
+                    .groupBy("family", "block").agg(F.collect_list(F.struct("id", "component", "grams")).alias("texts")), "blocks")
+    pairs = blocks.alias("p").join(blocks.alias("q"), (F.col("p.family") == F.col("q.family")) & (F.col("p.block") <= F.col("q.block")))
+    return pairs.select(F.col("p.texts").alias("left"), F.col("q.texts").alias("right")).mapInArrow(_compare_blocks(percent), "a long, b long")
+
+
+def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of every left with every right set."""
+    a, b = np.concatenate(left), np.concatenate(right)
+    shared = np.intersect1d(a, b)
+    out = np.zeros((len(left), len(right)), np.float32)
+    rows = [np.repeat(np.arange(len(side)), [len(x) for x in side]) for side in (left, right)]
+    for at in range(0, len(shared), 8192):
+        part = shared[at:at + 8192]
+        marks = []
+        for values, row, n in ((a, rows[0], len(left)), (b, rows[1], len(right))):
+            place = np.minimum(np.searchsorted(part, values), len(part) - 1)
+            found = part[place] == values
+            marks.append(np.zeros((n, len(part)), np.float32))
+            marks[-1][row[found], place[found]] = 1
+        out += marks[0] @ marks[1].T
+    return out.astype(np.int64)
+
+
+def _compare_blocks(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for n in range(batch.num_rows):
+                ids, parts, sets = [], [], []
+                for side in ("left", "right"):
+                    texts = batch.column(side)[n].values
+                    ids.append(texts.field("id").to_numpy())
+                    parts.append(texts.field("component").to_numpy())
+                    sets.append([np.frombuffer(g.as_buffer(), np.uint64) for g in texts.field("grams")])
+                both = common_counts(*sets)
+                union = np.array([len(x) for x in sets[0]])[:, None] + np.array([len(x) for x in sets[1]]) - both
+                a, b = np.nonzero((100 * both >= percent * union) & (parts[0][:, None] != parts[1]))
+                _, one = np.unique(np.stack([parts[0][a], parts[1][b]]), axis=1, return_index=True)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[0][a[one]]), pa.array(ids[1][b[one]])], ["a", "b"])
+    return run
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
