@@ -96,7 +96,8 @@ def _stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_insults(documents: DataFrame, labels: DataFrame, cover: int = 4) -> list[str]:
     """Word stems that mark toxic texts, from up to ``MOST_TEXTS`` labelled ones.
 
-    Candidates stand in at least two toxic texts and hardly any clean one. They are taken
+    Candidates stand in hardly any clean text, and in so many toxic ones that chance would
+    give them as few clean ones once in ten thousand times at most. They are taken
     by how many toxic texts they explain that have fewer than ``cover`` stems so far, so
     words that merely belong to one copied text are passed over.
     """
@@ -105,7 +106,7 @@ def learn_insults(documents: DataFrame, labels: DataFrame, cover: int = 4) -> li
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
         return []
-    least = max(2, toxic // 200)
+    least = max(toxic // 200, math.ceil(math.log(1e-4) / math.log(toxic / (toxic + clean))))
     is_toxic = F.col("label") == 1
     found = (texts.mapInArrow(_stems, "id long, label int, stem string").groupBy("stem")
              .agg(F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("clean"), F.collect_list(F.when(is_toxic, F.col("id"))).alias("ids"))
