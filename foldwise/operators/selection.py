@@ -29,15 +29,17 @@ def _ordered(scores: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def variance_scores(df: DataFrame, features: Sequence[str], threshold: float = 0.0) -> DataFrame:
-    """(feature, variance, kept): population variance ignoring missing values;
-    kept when above ``threshold`` (a constant feature is never kept)."""
+    """(feature, position, variance, kept): population variance ignoring missing values;
+    kept when above ``threshold`` (a constant feature is never kept). ``position`` is the
+    feature's place in ``features``, from 0."""
     long = to_long(df, [], features, name="feature", value="x").withColumn(
         "x", nan_to_null(F.col("x")))
     out = long.groupBy("feature").agg(F.var_pop("x").alias("variance"),
                                       F.min("x").alias("_lo"), F.max("x").alias("_hi"))
     kept = (F.col("variance") > threshold) & (F.col("_lo") != F.col("_hi"))
-    return _ordered(out.select("feature", "variance", F.coalesce(kept, F.lit(False))
-                               .alias("kept")), features)
+    place = F.create_map(*[x for i, f in enumerate(features) for x in (F.lit(f), F.lit(i))])
+    return _ordered(out.select("feature", place[F.col("feature")].alias("position"), "variance",
+                               F.coalesce(kept, F.lit(False)).alias("kept")), features)
 
 
 def chi2_scores(df: DataFrame, features: Sequence[str], label: str, alpha: float = 0.01,

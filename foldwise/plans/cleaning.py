@@ -99,14 +99,14 @@ def constant_fill(spark: SparkSession, folder: str) -> DataFrame:
 
 def unseen_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Categorical values of new passengers never seen among labelled passengers,
-    with the number of new passengers holding each: what encoders must handle."""
+    with the number of their records holding each: what encoders must handle."""
     from foldwise.functions.columns import to_long
     train = to_long(passengers(spark, folder), [], CATEGORICAL, cast="string").filter(
         col("value").isNotNull()).distinct()
-    new = to_long(distinct_scoring(new_passengers(spark, folder)), ["passenger_id"], CATEGORICAL,
+    new = to_long(new_passengers(spark, folder), ["passenger_id"], CATEGORICAL,
                   cast="string").filter(col("value").isNotNull())
-    unseen = new.join(train, ["column", "value"], "left_anti")
-    return unseen.groupBy("column", "value").agg(F.count("*").alias("passengers"))
+    counts = new.groupBy("column", "value").agg(F.count("*").alias("total"))
+    return counts.join(train, ["column", "value"], "left_anti")
 
 
 def select_roles(spark: SparkSession, folder: str) -> DataFrame:

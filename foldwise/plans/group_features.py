@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from foldwise.functions.columns import col, nan_to_null
 from foldwise.operators.group_stats import (GroupStatsSpec, fit_group_stats, group_lookup,
                                             transfer_by_key as attach_means, with_extension)
-from foldwise.plans.manifest import (CLEAN_FEATURES, distinct_scoring, fit_clean, latest_records,
-                                     new_passengers, passengers)
+from foldwise.plans.manifest import (CLEAN_FEATURES, distinct_scoring, fit_clean, new_passengers,
+                                     passengers)
 
 FULL_NUMERIC = ["mean", "var", "max", "min", "skew", "median"]
 
@@ -84,13 +84,13 @@ def approx_group_quartiles(spark: SparkSession, folder: str,
 
 
 def transfer_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Training averages of age, fare and siblings per parent count, attached to new
+    """Average age and fare of all labelled records per parent count, attached to new
     passengers by their parent count; counts never seen in training give NULL."""
-    train = _nan_free(latest_records(passengers(spark, folder)), ["age", "fare"])
+    train = _nan_free(passengers(spark, folder), ["age", "fare"])
     rows = distinct_scoring(new_passengers(spark, folder)).select("passenger_id", "parch")
-    features = ["age", "fare", "sibsp"]
-    means = train.select("parch", *[col(f).alias(f"{f}_parch_mean") for f in features])
-    return attach_means(means, rows, ["parch"], [f"{f}_parch_mean" for f in features])
+    means = train.select("parch", col("age").alias("age_mean"), col("fare").alias("fare_mean"))
+    return attach_means(means, rows, ["parch"], ["age_mean", "fare_mean"]).select(
+        "passenger_id", "parch", "age_mean", "fare_mean")
 
 
 def sweep_specs(keys: list[str], numeric: list[str], categorical: list[str],

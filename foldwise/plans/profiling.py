@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.columns import col, present, valid_age
 from foldwise.operators import profiling as prof
-from foldwise.plans.manifest import passengers
+from foldwise.plans.manifest import labelled_rows, passengers, recode_categories
 
 NUMERIC = ["pclass", "age", "sibsp", "parch", "fare"]
 CATEGORICAL = ["pclass", "sex", "sibsp", "parch", "embarked"]
@@ -62,18 +62,20 @@ def voyage_completeness(spark: SparkSession, folder: str) -> DataFrame:
     df = passengers(spark, folder)
     n = F.count("*")
     return df.groupBy("voyage_id").agg(
-        n.alias("records"),
+        n.alias("total"),
         (F.count_if(~present(col("age"))) / n).alias("missing_age"),
         (F.count_if(~present(col("fare"))) / n).alias("missing_fare"),
         (F.count_if(col("cabin").isNull()) / n).alias("missing_cabin"),
-        (F.count_if(col("embarked").isNull()) / n).alias("missing_port"),
+        (F.count_if(col("embarked").isNull()) / n).alias("missing_embarked"),
         (F.count_if(col("recorded_at") > col("departs_at")) / n).alias("late"))
 
 
 def survival_rate_by_group(spark: SparkSession, folder: str) -> DataFrame:
     """Survival rate and passenger count per ticket class and sex over the current
-    labelled records, the basic target profile."""
-    from foldwise.plans.manifest import labelled_rows
-    rows = labelled_rows(passengers(spark, folder))
-    return rows.groupBy("pclass", "sex").agg(
-        F.count("*").alias("passengers"), F.avg("survived").alias("survival_rate"))
+    labelled records, the basic target profile. Passengers whose sex has no code form
+    groups of their own."""
+    rows = recode_categories(labelled_rows(passengers(spark, folder)))
+    survivors = F.sum(col("survived").cast("long"))
+    return rows.groupBy("pclass", "sex_code").agg(
+        F.count("*").alias("total"), survivors.alias("survivors"),
+        (survivors / F.count("*")).alias("rate"))

@@ -16,18 +16,17 @@ from foldwise.plans.cleaning import manifest_rules
 from foldwise.plans.manifest import latest_records
 from foldwise.sources import storage
 from foldwise.sources.tables import (PASSENGER_SCHEMA, SCORING_SCHEMA, TRIAL_LOG_SCHEMA,
-                                     TRIAL_PARAMS, scratch_path)
+                                     TRIAL_PARAMS, is_file, scratch_path)
 
 
 def read_files(spark: SparkSession, schema, source: str, max_files: int | None = None):
     """A file stream over ``source``: a folder of parquet files, or one file (then
     its folder is watched for files of that name only)."""
-    import os
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if source.rstrip("/").endswith(".parquet"):
-        folder, name = os.path.split(source.rstrip("/"))
+    if is_file(spark, source):
+        folder, _, name = source.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 
@@ -49,10 +48,8 @@ def ingest_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
     tagged = rows.withColumn("failed_rule", storage.first_failed_rule(manifest_rules())).withColumn(
         "status", F.when(F.col("failed_rule").isNull(), "valid").otherwise("quarantine"))
 
-    def write(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("append").partitionBy("status").parquet(table)
-
-    _run(tagged.writeStream.foreachBatch(write), checkpoint)
+    # The file sink logs finished batches, so a batch run again after a stop adds nothing.
+    _run(tagged.writeStream.format("parquet").partitionBy("status").option("path", table), checkpoint)
 
 
 def stream_manifest_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +92,7 @@ def score_stream(spark: SparkSession, source: str, nodes: DataFrame, model_id: i
     rows = read_files(spark, SCORING_SCHEMA, source).dropDuplicates(["passenger_id"])
     values = {f: col(f).cast("double") for f in FOREST_FEATURES}
     p = bst.sigmoid(model.margin(values))
-    scored = rows.select("passenger_id", p.alias("probability"),
+    scored = rows.select("passenger_id", model.margin(values).alias("margin"), p.alias("probability"),
                          F.when(p > 0.5, 1).otherwise(0).alias("survived"))
     _run(scored.writeStream.format("parquet").option("path", table).outputMode("append"),
          checkpoint)
@@ -108,19 +105,22 @@ def stream_score_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     nodes = read_table(spark, folder, "forest_nodes").dropDuplicates(["model_id", "tree", "node"])
     score_stream(spark, f"{folder.rstrip('/')}/new_passengers.parquet", nodes, 1,
                  f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table").select("passenger_id", "survived", "probability")
+    return spark.read.parquet(f"{base}/table").select(
+        "passenger_id", "margin", "probability", "survived")
 
 
 def best_trial_stream(spark: SparkSession, source: str, table: str, checkpoint: str) -> None:
     """Follows the trial log and keeps the best finished trial so far by accuracy
-    (ties to the larger parameters); torn rows have no accuracy and never win."""
+    (ties to the smaller parameters, then the shorter time), with the number of trials
+    seen. Torn rows have no accuracy: they count but never win."""
     log = read_files(spark, TRIAL_LOG_SCHEMA, source)
-    best = log.filter(F.col("acc").isNotNull()).groupBy().agg(
-        F.max(F.struct("acc", *TRIAL_PARAMS, "time", "confusion", "pre", "spe", "f1"))
-        .alias("best"))
+    ranked = F.struct((-F.col("acc")).alias("loss"), *TRIAL_PARAMS, "time", "confusion", "acc", "pre", "spe", "f1")
+    best = log.groupBy().agg(F.min(F.when(F.col("acc").isNotNull(), ranked)).alias("best"),
+                             F.count("*").alias("trials"))
 
     def write(batch: DataFrame, _epoch: int) -> None:
-        batch.select("best.*").write.mode("overwrite").parquet(table)
+        batch.filter("best IS NOT NULL").select("best.*", "trials").drop("loss").write.mode(
+            "overwrite").parquet(table)
 
     _run(best.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
 
@@ -130,4 +130,4 @@ def stream_best_trial(spark: SparkSession, folder: str) -> DataFrame:
     base = scratch_path(spark, "stream-best")
     best_trial_stream(spark, f"{folder.rstrip('/')}/trial_log.parquet", f"{base}/table",
                       f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table").select(*TRIAL_LOG_SCHEMA.fieldNames())
+    return spark.read.parquet(f"{base}/table").select(*TRIAL_LOG_SCHEMA.fieldNames(), "trials")
