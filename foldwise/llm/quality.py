@@ -52,14 +52,12 @@ def _frequencies(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return number, value
 
 
-def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Weights learnt from this task's texts, one row."""
+def _train(texts: pa.Table) -> pa.Table:
+    """Weights learnt from one shard of texts, one row."""
     hasher, rows = WordHasher(fold_case=False, punctuation_apart=True), []
-    for batch in slices(batches):
+    for batch in slices(iter(texts.sort_by("id").to_batches())):
         features, first = text_features(batch.column("text"), hasher)
         rows += [(*_frequencies(features[a:b]), y) for a, b, y in zip(first, first[1:], batch.column("label").to_pylist())]
-    if not rows:
-        return
     z, n, order = np.zeros(SIZE), np.zeros(SIZE), np.random.default_rng(7)
 
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -73,15 +71,16 @@ def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             more = n[number] + gradient ** 2
             z[number] += gradient - (np.sqrt(more) - np.sqrt(n[number])) / ALPHA * w
             n[number] = more
-    yield pa.RecordBatch.from_arrays([pa.array([len(rows)], pa.int64()), pa.array([weights(z, n).astype(np.float32).tobytes()])], ["texts", "weights"])
+    return pa.table({"texts": pa.array([len(rows)], pa.int64()), "weights": pa.array([weights(z, n).astype(np.float32).tobytes()])})
 
 
 def train_quality(documents: DataFrame, labels: DataFrame) -> np.ndarray:
-    """Weights fitted on up to ``MOST_TEXTS`` labelled texts. Each task trains on its share,
-    and the weights are averaged. Without labelled texts all weights are zero."""
+    """Weights fitted on up to ``MOST_TEXTS`` labelled texts. They are dealt into shards
+    by id, each shard trains a model of its own, and the weights are averaged. Without labelled texts all weights are zero."""
     texts = stored(labelled_texts(documents, labels, "quality", MOST_TEXTS), "labelled")
     shards = texts.count() // SHARD_TEXTS + 1
-    models = texts.repartition(shards, "id").mapInArrow(_train, "texts long, weights binary").collect()  # one per shard, at most 9
+    shard = F.pmod(F.xxhash64("id"), F.lit(shards))
+    models = texts.groupBy(shard).applyInArrow(_train, "texts long, weights binary").collect()  # one per shard, at most 9
     if not models:
         return np.zeros(SIZE, np.float32)
     return np.average([np.frombuffer(m["weights"], np.float32) for m in models], axis=0, weights=[m["texts"] for m in models]).astype(np.float32)
