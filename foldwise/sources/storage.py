@@ -14,19 +14,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from foldwise.functions.columns import col
 from foldwise.sources.tables import exists, list_dirs
 
 # CSV dialect that survives a round trip: RFC 4180 quoting with doubled quotes,
-# no trimming, NULL as an unquoted empty field and the empty string as "",
-# NaN spelt out, timestamps with microseconds and offset.
+# no trimming, NULL as \N (text that begins with a backslash gets a second one),
+# the empty string as "", NaN spelt out, timestamps with microseconds and offset.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "nanValue": "NaN",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
@@ -52,12 +52,16 @@ def checkpoint_stage(df: DataFrame, path: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Headed CSV files (one per partition) that ``read_csv`` reads back exactly."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    text = {f.name: F.when(col(f.name).startswith("\\"), F.concat(F.lit("\\"), col(f.name))).otherwise(col(f.name))
+            for f in df.schema if isinstance(f.dataType, T.StringType)}
+    df.withColumns(text).write.mode("overwrite").options(**CSV_OPTIONS, emptyValue='""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads headed CSV files with a declared schema, never an inferred one."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    text = {f.name: F.when(col(f.name).startswith("\\"), F.substring(col(f.name), 2, 2**31 - 1)).otherwise(col(f.name))
+            for f in schema if isinstance(f.dataType, T.StringType)}
+    return spark.read.schema(schema).options(**CSV_OPTIONS, emptyValue="").csv(path).withColumns(text)
 
 
 # ---------------------------------------------------------------------------
