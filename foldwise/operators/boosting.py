@@ -3,9 +3,9 @@
 Trees grow breadth-first: each level of a tree is one Spark aggregation over the
 round's sampled rows, keyed by (node, feature, value), followed by a windowed
 running sum per (node, feature) over distinct values. Only the chosen split of
-each open node (a handful of rows) reaches the driver. Rows are routed to nodes
-and scored by nested ``CASE WHEN`` expressions built from the node table, so
-prediction is a shuffle-free projection.
+each open node (a handful of rows) reaches the driver. The tree being grown routes
+rows with ``CASE WHEN`` expressions; whole forests score Arrow batches over node
+arrays, so prediction needs no shuffle and has no limit on nodes.
 
 Rules: residual r = y - p and weight h = p(1 - p) from the current margin;
 similarity G^2 / (W + lambda + 1e-5); gain = sim(left) + sim(right) - sim(parent)
@@ -18,19 +18,20 @@ left; NULL and NaN go right.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import col, unit_hash
+from foldwise.functions.columns import col
+from foldwise.operators.sampling import draw_limits, is_drawn
 
 NODE_SCHEMA = ("tree int, node int, feature string, threshold double, gain double, "
                "cover double, leaf_value double")
-# Refuse to build scoring expressions for forests beyond this many nodes.
-MAX_FOREST_NODES = 200_000
 
 
 @dataclass(frozen=True)
@@ -91,16 +92,44 @@ def leaf_value(tree: Tree, values: dict[str, Column]) -> Column:
     return _walk(tree, 1, values, lambda nd: F.lit(float(nd.leaf_value)))
 
 
+def forest_margins(trees: Sequence[Tree], learning_rate: float, values: dict[str, Column]) -> Column:
+    """Array of margins after 0, 1, ... trees: learning_rate x the running sum of the
+    leaf values reached."""
+    place = {f: i for i, f in enumerate(values)}
+    forest = []
+    for tree in trees:
+        nodes = sorted(tree)
+        at = {n: i for i, n in enumerate(nodes)}
+        found = [tree[n] for n in nodes]
+        # A leaf leads to itself, so every row can take as many steps as the tree is deep.
+        forest.append((
+            max(nodes).bit_length() - 1,
+            np.array([0 if x.is_leaf else place[x.feature] for x in found]),
+            np.array([0.0 if x.is_leaf else x.threshold for x in found]),
+            np.array([[at[x.node]] * 2 if x.is_leaf else [at[2 * x.node + 1], at[2 * x.node]] for x in found]),
+            np.array([x.leaf_value if x.is_leaf else 0.0 for x in found])))
+
+    @F.pandas_udf("array<double>")
+    def margins(x: pd.DataFrame) -> pd.Series:
+        cells = x.to_numpy("float64", na_value=np.nan)
+        rows = np.arange(len(cells))
+        out = np.zeros((len(cells), len(forest) + 1))
+        for k, (depth, feature, threshold, child, leaf) in enumerate(forest):
+            node = np.zeros(len(cells), int)
+            for _ in range(depth):
+                left = cells[rows, feature[node]] <= threshold[node]  # false for NULL and NaN
+                node = child[node, left.astype(int)]
+            out[:, k + 1] = out[:, k] + leaf[node]
+        return pd.Series(list(learning_rate * out))
+
+    return margins(F.struct(*[v.cast("double").alias(f) for f, v in values.items()]))
+
+
 def forest_margin(trees: Sequence[Tree], learning_rate: float, values: dict[str, Column]) -> Column:
     """learning_rate x the sum of the leaf values reached in every tree (0 when empty)."""
-    if sum(len(t) for t in trees) > MAX_FOREST_NODES:
-        raise ValueError("forest too large to score as expressions")
     if not trees:
         return F.lit(0.0)
-    total = leaf_value(trees[0], values)
-    for t in trees[1:]:
-        total = total + leaf_value(t, values)
-    return F.lit(float(learning_rate)) * total
+    return F.element_at(forest_margins(trees, learning_rate, values), -1)
 
 
 def sigmoid(margin: Column) -> Column:
@@ -169,7 +198,7 @@ def split_gains(cands: DataFrame, reg_lambda: float) -> DataFrame:
 def best_splits(gains: DataFrame, features: Sequence[str], gamma: float) -> DataFrame:
     """The best candidate per node among gains > gamma; ties go to the lower
     threshold, then to the earlier feature. Gains are compared after rounding to
-    1e-9 relative so that sums in a different order do not flip ties."""
+    nine decimals so that sums in a different order do not flip ties."""
     pos = F.create_map(*[x for i, f in enumerate(features) for x in (F.lit(f), F.lit(i))])
     rounded = F.round(F.col("gain"), 9)
     w = Window.partitionBy("node").orderBy(rounded.desc(), F.col("x").asc(), pos[F.col("feature")])
@@ -223,10 +252,6 @@ def grow_tree(rows: DataFrame, features: Sequence[str], params: BoostParams,
     return tree
 
 
-def _round_sample(ids: Column, params: BoostParams, rnd: int) -> Column:
-    return unit_hash(f"{params.seed}:rows:{rnd}", ids) < F.lit(params.sample_ratio)
-
-
 def round_features(features: Sequence[str], params: BoostParams, rnd: int) -> list[str]:
     """int(m * feature_ratio) features drawn without replacement by a seeded hash,
     returned in input order."""
@@ -238,15 +263,6 @@ def round_features(features: Sequence[str], params: BoostParams, rnd: int) -> li
     return [f for f in features if f in chosen]
 
 
-def subsample(df: DataFrame, id_col: str, features: Sequence[str], params: BoostParams,
-              rnd: int) -> tuple[DataFrame, list[str]]:
-    """Rows and feature columns drawn for round ``rnd``: each row independently with
-    probability sample_ratio (a hash of seed, round and row id), and
-    int(m * feature_ratio) features."""
-    return (df.filter(_round_sample(col(id_col), params, rnd)),
-            round_features(features, params, rnd))
-
-
 @dataclass
 class BoostModel:
     trees: list[Tree]
@@ -255,10 +271,8 @@ class BoostModel:
     round_seconds: list[float] = field(default_factory=list)
     params: BoostParams | None = None
 
-    def margin(self, values: dict[str, Column] | None = None, upto: int | None = None) -> Column:
-        vals = values or {f: col(f).cast("double") for f in self.features}
-        trees = self.trees if upto is None else self.trees[:upto]
-        return forest_margin(trees, self.learning_rate, vals)
+    def margin(self, values: dict[str, Column] | None = None) -> Column:
+        return forest_margin(self.trees, self.learning_rate, values or {f: col(f) for f in self.features})
 
     def predict(self, df: DataFrame, values: dict[str, Column] | None = None) -> DataFrame:
         m = self.margin(values)
@@ -281,14 +295,11 @@ class BoostModel:
         return forest_from_nodes(spark.read.parquet(path), features)
 
 
-def forest_from_nodes(nodes: DataFrame, features: Sequence[str]) -> BoostModel:
+def forest_from_nodes(nodes: DataFrame | Sequence[Row], features: Sequence[str]) -> BoostModel:
     """Rebuilds a model from its node table (bounded by trees x 2^(depth+1) rows)."""
-    rows = nodes.collect()
-    if len(rows) > MAX_FOREST_NODES:
-        raise ValueError("forest too large")
     trees: dict[int, Tree] = {}
     lr = 0.0
-    for r in rows:
+    for r in nodes.collect() if isinstance(nodes, DataFrame) else nodes:
         d = r.asDict()
         lr = d.get("learning_rate", lr) or lr
         trees.setdefault(d["tree"], {})[d["node"]] = Node(
@@ -297,69 +308,70 @@ def forest_from_nodes(nodes: DataFrame, features: Sequence[str]) -> BoostModel:
     return BoostModel(ordered, lr, list(features))
 
 
-def fit_boost(train: DataFrame, features: Sequence[str], label: str, id_col: str,
-              params: BoostParams = BoostParams(), checkpoint_every: int = 5) -> BoostModel:
-    """Fits ``params.epoch`` rounds. The running margin is kept as a column of the
-    training rows and the table is checkpointed every few rounds, so lineage
-    stays short and a lost executor recomputes at most a few rounds."""
+def fit_boost(rows: DataFrame, features: Sequence[str], label: str, id_col: str,
+              params: BoostParams = BoostParams(), checkpoint_every: int = 5, split: str | None = None,
+              on_round: Callable[[int, DataFrame, float], None] | None = None) -> BoostModel:
+    """Fits ``params.epoch`` rounds, each on exactly int(sample_ratio * n) rows. The
+    running margin is kept as a column and the table is checkpointed every few rounds,
+    so lineage stays short and a lost executor recomputes at most a few rounds.
+
+    Where ``split`` names a column, only its 'train' rows are fitted; the others carry
+    margins too. ``on_round(k, measures, seconds)`` is called before the first round and
+    after each one with the ``loss_measures`` of every split after k trees."""
     from foldwise.sources.tables import shared_dir
-    shared_dir(train.sparkSession)
+    shared_dir(rows.sparkSession)
     features = list(features)
     values = {f: col(f).cast("double") for f in features}
-    state = train.select(col(id_col).alias(id_col), *[col(f) for f in features],
-                         col(label).cast("double").alias("_y"), F.lit(0.0).alias("_margin"))
+    state = rows.select(col(id_col).alias(id_col), *[col(f) for f in features],
+                        (col(split) if split else F.lit("train")).alias("_split"),
+                        col(label).cast("double").alias("_y"), F.lit(0.0).alias("_margin"))
     state = state.checkpoint(eager=True)
+    fitted = F.col("_split") == "train"
+    limits = draw_limits(state.filter(fitted), id_col, params.seed, params.sample_ratio, params.epoch)
     trees: list[Tree] = []
-    seconds = []
-    pending: list[Tree] = []
+    seconds: list[float] = []
     start = time.time()
-    for rnd in range(params.epoch):
-        sample, feats = subsample(state, id_col, features, params, rnd)
-        if not feats:
-            seconds.append(time.time() - start)
-            continue
-        p = sigmoid(F.col("_margin") + (forest_margin(pending, params.learning_rate, values)
-                                        if pending else F.lit(0.0)))
-        rows = sample.select(*[col(f) for f in feats], (F.col("_y") - p).alias("g"),
-                             (p * (F.lit(1.0) - p)).alias("h"))
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        tree = grow_tree(rows, feats, params)
-        rows.unpersist()
+
+    def report(k: int) -> None:
+        if on_round is not None:
+            on_round(k, state.groupBy(F.col("_split").alias("split")).agg(*loss_measures(F.col("_y"), F.col("_margin"))),
+                     seconds[-1] if seconds else 0.0)
+
+    report(0)
+    for rnd, limit in enumerate(limits):
+        feats = round_features(features, params, rnd)
+        tree: Tree = {}
+        if feats and limit is not None:
+            p = sigmoid(F.col("_margin"))
+            sample = state.filter(fitted & is_drawn(col(id_col), params.seed, rnd, limit)).select(
+                *[col(f) for f in feats], (F.col("_y") - p).alias("g"), (p * (F.lit(1.0) - p)).alias("h"))
+            sample = sample.persist(StorageLevel.MEMORY_AND_DISK)
+            tree = grow_tree(sample, feats, params)
+            sample.unpersist()
         if tree:
             trees.append(tree)
-            pending.append(tree)
-        if len(pending) >= checkpoint_every:
-            state = state.withColumn("_margin", F.col("_margin") + forest_margin(
-                pending, params.learning_rate, values)).checkpoint(eager=True)
-            pending = []
+            state = state.withColumn("_margin", F.col("_margin") + F.lit(params.learning_rate) * leaf_value(tree, values))
+            if len(trees) % checkpoint_every == 0:
+                state = state.checkpoint(eager=True)
         seconds.append(time.time() - start)
+        report(rnd + 1)
     return BoostModel(trees, params.learning_rate, features, seconds, params)
 
 
-def learning_curve(df: DataFrame, model: BoostModel, label: str,
-                   group: Column | None = None) -> DataFrame:
-    """Loss and accuracy after each round k = 0..T (trees 0..k-1), in one pass:
-    cumulative margins are columns, unpivoted and aggregated per (group, round)."""
-    values = {f: col(f).cast("double") for f in model.features}
-    # One small CASE WHEN per tree into an array, then running sums with array
-    # functions: nesting cumulative expressions would repeat every tree per round.
-    leaves = F.array(*[leaf_value(t, values) for t in model.trees]) if model.trees else \
-        F.array().cast("array<double>")
-    lr = F.lit(float(model.learning_rate))
-    y = col(label).cast("double")
-    staged = df.select((group if group is not None else F.lit("all")).alias("_grp"),
-                       y.alias("_y"), leaves.alias("_lv"))
-    cums = F.transform(F.sequence(F.lit(0), F.size("_lv")), lambda k: lr * F.aggregate(
-        F.slice(F.col("_lv"), 1, k), F.lit(0.0), lambda a, x: a + x))
-    exploded = staged.select("_grp", "_y", F.posexplode(cums).alias("round", "_m"))
-    p = sigmoid(F.col("_m"))
-    return exploded.groupBy("_grp", "round").agg(
-        F.avg(-(F.col("_y") * F.log(p) + (F.lit(1.0) - F.col("_y")) * F.log(F.lit(1.0) - p)))
-        .alias("loss"),
-        (-F.sum(F.col("_y") * F.log(p + F.lit(1e-16)))).alias("positive_loss"),
-        F.avg(F.when((p > 0.5).cast("int") == F.col("_y").cast("int"), 1.0).otherwise(0.0))
-        .alias("accuracy"))
-
-
-def params_dict(p: BoostParams) -> dict:
-    return asdict(p)
+def loss_measures(y: Column, margin: Column) -> list[Column]:
+    """Aggregates ``loss`` (mean log-loss), ``positive_loss`` (summed over label 1) and
+    ``accuracy``."""
+    p = sigmoid(margin)
+    return [F.avg(-(y * F.log(p) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - p))).alias("loss"),
+            (-F.sum(y * F.log(p + F.lit(1e-16)))).alias("positive_loss"),
+            F.avg(((p > 0.5).cast("int") == y.cast("int")).cast("double")).alias("accuracy")]
+
+
+def learning_curves(df: DataFrame, models: dict[int, BoostModel], label: str) -> DataFrame:
+    """Loss and accuracy of each model after k = 0..T trees: one pass over the rows,
+    aggregated per (model_id, round)."""
+    margins = F.array(*[F.struct(F.lit(k).alias("model_id"), forest_margins(
+        m.trees, m.learning_rate, {f: col(f) for f in m.features}).alias("margins")) for k, m in models.items()])
+    staged = df.select(col(label).cast("double").alias("_y"), F.explode(margins).alias("_m"))
+    return (staged.select("_y", "_m.model_id", F.posexplode("_m.margins").alias("round", "_margin"))
+            .groupBy("model_id", "round").agg(*loss_measures(F.col("_y"), F.col("_margin"))))

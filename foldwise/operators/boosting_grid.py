@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import col
-from foldwise.operators.boosting import (BoostParams, Node, round_features, sigmoid,
-                                         _round_sample)
+from foldwise.operators.boosting import BoostParams, Node, round_features, sigmoid
 from foldwise.operators.metrics import with_ratios
+from foldwise.operators.sampling import draw_limits, is_drawn
 
 
 def _similarity(g: Column, h: Column) -> Column:
@@ -98,6 +98,8 @@ def fit_forests(rows: DataFrame, features: Sequence[str], label: str, id_col: st
                         F.explode(F.array(*[F.lit(i) for i in range(len(trials))])).alias("trial"),
                         F.lit(0.0).alias("_margin"))
     state = state.checkpoint(eager=True)
+    limits = draw_limits(state.filter((F.col("trial") == 0) & ~F.col("_holdout")), "_id", first.seed,
+                         first.sample_ratio, max(t.epoch for t in trials))
     forests: list[list] = [[] for _ in trials]
     for rnd in range(max(t.epoch for t in trials)):
         active = [i for i, t in enumerate(trials) if t.epoch > rnd]
@@ -105,7 +107,7 @@ def fit_forests(rows: DataFrame, features: Sequence[str], label: str, id_col: st
         p = sigmoid(F.col("_margin"))
         cur = state.filter(F.col("trial").isin(active)).select(
             "trial", "_id", "_y", "_holdout", "_margin", *[col(f) for f in feats],
-            (~F.col("_holdout") & _round_sample(F.col("_id"), first, rnd)).alias("_sample"),
+            (~F.col("_holdout") & is_drawn(F.col("_id"), first.seed, rnd, limits[rnd])).alias("_sample"),
             (F.col("_y") - p).alias("g"), (p * (F.lit(1.0) - p)).alias("h"),
             F.lit(1).alias("node")).persist(StorageLevel.MEMORY_AND_DISK)
         trees = {i: {} for i in active}

@@ -3,6 +3,9 @@ scoring with stored forests, curves and metrics."""
 
 from __future__ import annotations
 
+import logging
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from foldwise.functions.columns import col, hash32
 from foldwise.operators import boosting as bst
 from foldwise.operators.metrics import confusion_metrics
 from foldwise.operators.ordered import running_sum
+from foldwise.operators.sampling import draw_limits, is_drawn
 from foldwise.plans.cleaning import clean_checkpoint
 from foldwise.plans.manifest import CLEAN_FEATURES, distinct_scoring, labelled_rows
 from foldwise.sources import storage
@@ -19,6 +23,8 @@ LABEL = "survived"
 # Raw manifest columns that stored forests test.
 FOREST_FEATURES = ["pclass", "age", "sibsp", "parch", "fare"]
 DEFAULTS = bst.BoostParams()
+CURVE_SCHEMA = "round int, split string, loss double, positive_loss double, accuracy double, elapsed double"
+LOG = logging.getLogger(__name__)
 
 
 def split_rows(df: DataFrame, id_col: str, seed: int = 42, train: float = 0.8,
@@ -44,18 +50,16 @@ def train_val_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def subsample(spark: SparkSession, folder: str, params: bst.BoostParams = DEFAULTS) -> DataFrame:
-    """For each default boosting round: the training rows drawn (a quarter, by a
-    seeded hash) and the features drawn (a quarter of the seven)."""
-    train = split_rows(clean_checkpoint(spark, folder), "passenger_id").filter("split = 'train'")
-    parts = []
-    for rnd in range(params.epoch):
-        rows, feats = bst.subsample(train, "passenger_id", CLEAN_FEATURES, params, rnd)
-        parts.append(rows.select(F.lit(rnd).alias("round"), "passenger_id",
-                                 F.array(*[F.lit(f) for f in feats]).alias("features")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """For each default boosting round: exactly a quarter of all cleaned rows, and the
+    features drawn (a quarter of the seven)."""
+    rows = clean_checkpoint(spark, folder).select("passenger_id")
+    limits = draw_limits(rows, "passenger_id", params.seed, params.sample_ratio, params.epoch)
+    rounds = F.array(*[F.when(is_drawn(F.col("passenger_id"), params.seed, rnd, limit), F.struct(
+        F.lit(rnd).alias("round"),
+        F.array(*[F.lit(f) for f in bst.round_features(CLEAN_FEATURES, params, rnd)]).alias("columns")))
+        for rnd, limit in enumerate(limits)])
+    return (rows.select("passenger_id", F.explode(rounds).alias("_r")).filter("_r IS NOT NULL")
+            .select("_r.round", "passenger_id", "_r.columns"))
 
 
 def _first_round(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,39 +145,50 @@ def split_clean(spark: SparkSession, folder: str) -> DataFrame:
                                     scratch_path(spark, "split"))
 
 
-def fit_default(spark: SparkSession, folder: str, params: bst.BoostParams = DEFAULTS):
-    data = split_clean(spark, folder)
-    model = bst.fit_boost(data.filter("split = 'train'"), CLEAN_FEATURES, LABEL, "passenger_id",
-                          params)
-    return data, model
-
-
-def boost_fit(spark: SparkSession, folder: str) -> DataFrame:
+def boost_fit(spark: SparkSession, folder: str, params: bst.BoostParams = DEFAULTS) -> DataFrame:
     """The default forest fitted on the training split, saved as a node table and
     returned as read back."""
-    _, model = fit_default(spark, folder)
+    model = bst.fit_boost(split_clean(spark, folder).filter("split = 'train'"), CLEAN_FEATURES, LABEL,
+                          "passenger_id", params)
     path = scratch_path(spark, "forest")
     model.save(spark, path)
     return spark.read.parquet(path).drop("learning_rate")
 
 
-def train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
-    """Default forest on the training split; confusion counts and metrics on the
-    held-out test split."""
-    data, model = fit_default(spark, folder)
-    scored = model.predict(data.filter("split = 'test'"))
-    return confusion_metrics(scored, LABEL, "prediction")
+def fit_recorded(data: DataFrame, forest_path: str, curve_path: str,
+                 params: bst.BoostParams = DEFAULTS) -> bst.BoostModel:
+    """Fits the 'train' rows of ``data`` and saves the forest. While it fits, each round
+    appends its loss and accuracy on training and validation rows, with the seconds
+    since the fit began, to the table at ``curve_path`` and to the log."""
+    spark = data.sparkSession
+
+    def record(k: int, measures: DataFrame, seconds: float) -> None:
+        rows = [(k, r["split"], r["loss"], r["positive_loss"], r["accuracy"], seconds) for r in measures.collect()]
+        spark.createDataFrame(rows, CURVE_SCHEMA).coalesce(1).write.mode("append").parquet(curve_path)
+        for row in rows:
+            LOG.info("round %d, %s rows: loss %.5f, positive loss %.3f, accuracy %.4f, %.1f s", *row)
+
+    model = bst.fit_boost(data.filter("split IN ('train', 'validation')"), CLEAN_FEATURES, LABEL, "passenger_id",
+                          params, split="split", on_round=record)
+    model.save(spark, forest_path)
+    return model
+
+
+def train_evaluate(spark: SparkSession, folder: str, params: bst.BoostParams = DEFAULTS) -> DataFrame:
+    """Default forest on the training split, saved with its curve and fit time;
+    confusion counts and metrics on the held-out test split."""
+    data = split_clean(spark, folder)
+    model = fit_recorded(data, scratch_path(spark, "forest"), scratch_path(spark, "curve"), params)
+    metrics = confusion_metrics(model.predict(data.filter("split = 'test'")), LABEL, "prediction")
+    return metrics.select(F.expr("tp + fp + fn + tn").alias("n_test"), "*")
 
 
-def training_curve(spark: SparkSession, folder: str) -> DataFrame:
-    """Loss and accuracy after every round on training and validation rows while
-    the default forest is fitted, with the elapsed fitting time."""
-    data, model = fit_default(spark, folder)
-    rows = data.filter(F.col("split").isin("train", "validation"))
-    curve = bst.learning_curve(rows, model, LABEL, F.col("split"))
-    secs = spark.createDataFrame([(i + 1, float(s)) for i, s in enumerate(model.round_seconds)] +
-                                 [(0, 0.0)], "round int, elapsed double")
-    return curve.withColumnRenamed("_grp", "split").join(secs, "round", "left")
+def training_curve(spark: SparkSession, folder: str, params: bst.BoostParams = DEFAULTS) -> DataFrame:
+    """Loss and accuracy on training and validation rows, recorded after every round
+    while the default forest is fitted, with the elapsed fitting time."""
+    path = scratch_path(spark, "curve")
+    fit_recorded(split_clean(spark, folder), scratch_path(spark, "forest"), path, params)
+    return spark.read.schema(CURVE_SCHEMA).parquet(path)
 
 
 # ---------------------------------------------------------------------------
@@ -182,11 +197,10 @@ def training_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_forests(spark: SparkSession, folder: str) -> dict[int, bst.BoostModel]:
     """Every model of the forest table, keyed by model_id (node tables are small)."""
-    nodes = read_table(spark, folder, "forest_nodes").dropDuplicates(["model_id", "tree", "node"])
-    out = {}
-    for mid in sorted(r["model_id"] for r in nodes.select("model_id").distinct().collect()):
-        out[mid] = bst.forest_from_nodes(nodes.filter(F.col("model_id") == mid), FOREST_FEATURES)
-    return out
+    nodes = defaultdict(list)
+    for row in read_table(spark, folder, "forest_nodes").collect():
+        nodes[row["model_id"]].append(row)
+    return {mid: bst.forest_from_nodes(nodes[mid], FOREST_FEATURES) for mid in sorted(nodes)}
 
 
 def _stored_values() -> dict:
@@ -238,16 +252,8 @@ def _labelled(spark: SparkSession, folder: str) -> DataFrame:
 def forest_learning_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Loss and accuracy of each stored forest after every round on the current
     labelled records."""
-    rows = _labelled(spark, folder)
-    parts = []
-    for mid, model in stored_forests(spark, folder).items():
-        curve = bst.learning_curve(rows, model, LABEL)
-        parts.append(curve.select(F.lit(mid).alias("model_id"), F.col("round").cast("int"),
-                                  "loss", "positive_loss", "accuracy"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    curves = bst.learning_curves(_labelled(spark, folder), stored_forests(spark, folder), LABEL)
+    return curves.select("model_id", "round", "loss", "positive_loss", "accuracy")
 
 
 def classification_metrics(spark: SparkSession, folder: str, model_id: int = 1) -> DataFrame:

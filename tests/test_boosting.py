@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +47,42 @@ def test_saved_forest_reloads_to_same_predictions(spark, tmp_path):
     assert a == pytest.approx(b)
 
 
+def test_rounds_draw_exact_shares_and_report_every_split(spark):
+    rows = spark.createDataFrame([(i, float(i % 9), int(i % 9 > 4), "train" if i < 82 else "validation")
+                                  for i in range(100)], "id long, x double, y int, part string")
+    seen = []
+    params = bst.BoostParams(epoch=3, tree_height=2, feature_ratio=1.0)
+    model = bst.fit_boost(rows, ["x"], "y", "id", params, split="part",
+                          on_round=lambda k, found, seconds: seen.append((k, seconds, {r.split: r for r in found.collect()})))
+    assert model.trees[0][1].cover == pytest.approx(20 * 0.25)  # int(0.25 * 82) rows of weight 0.25
+    assert [k for k, _, _ in seen] == [0, 1, 2, 3]
+    assert [s for _, s, _ in seen] == sorted(s for _, s, _ in seen)
+    first, last = seen[0][2], seen[-1][2]
+    assert set(first) == {"train", "validation"}
+    assert first["train"].loss == pytest.approx(math.log(2)) and last["train"].loss < math.log(2)
+    again = {(r.round): r for r in bst.learning_curves(rows.filter("part = 'validation'"), {7: model}, "y").collect()}
+    assert again[3].model_id == 7
+    assert again[3].loss == pytest.approx(last["validation"].loss)
+    assert again[3].accuracy == pytest.approx(last["validation"].accuracy)
+
+
+def test_empty_sample_adds_no_tree(spark):
+    rows = spark.createDataFrame([(1, 0.0, 1), (2, 1.0, 0)], "id long, x double, y int")
+    assert bst.fit_boost(rows, ["x"], "y", "id", bst.BoostParams(epoch=2, feature_ratio=1.0)).trees == []
+
+
+def test_forest_of_many_nodes_scores_as_routed_by_hand(spark):
+    depth, trees = 12, 30  # about 245,000 nodes
+    tree = {n: bst.Node(n, 1.0, "x", (n - 2 ** (n.bit_length() - 1) + 0.5) / 2 ** (n.bit_length() - 1), 1.0)
+            for n in range(1, 2 ** depth)}
+    tree |= {n: bst.Node(n, 1.0, leaf_value=float(n - 2 ** depth)) for n in range(2 ** depth, 2 ** (depth + 1))}
+    model = bst.BoostModel([tree] * trees, 0.5, ["x"])
+    df = spark.createDataFrame([(1, 0.1), (2, 0.77), (3, None)], "id long, x double")
+    got = {r.id: r.margin for r in df.select("id", model.margin().alias("margin")).collect()}
+    cells = {1: math.ceil(0.1 * 2 ** depth) - 1, 2: math.ceil(0.77 * 2 ** depth) - 1, 3: 2 ** depth - 1}
+    assert got == {k: pytest.approx(0.5 * trees * v) for k, v in cells.items()}
+
+
 def test_metrics_small_case(spark):
     rows = [(1, 1)] * 3 + [(0, 1)] + [(1, 0)] * 2 + [(0, 0)] * 4
     df = spark.createDataFrame(rows, "y int, p int")
