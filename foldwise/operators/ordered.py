@@ -12,7 +12,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,10 @@ def _sorted_parts(df: DataFrame, order: Sequence[str], partitions: int | None) -
     return df.repartitionByRange(n, *[col(c) for c in order]).sortWithinPartitions(*[col(c) for c in order])
 
 
+def _with_columns(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*batch.columns, *columns.values()], [*batch.schema.names, *columns])
+
+
 def running_sum(df: DataFrame, order: Sequence[str], weight: str | None = None,
                 out: str = "running", partitions: int | None = None) -> DataFrame:
     """Adds ``out``: the sum of ``weight`` (1 per row when None) over all rows up to
@@ -44,17 +49,15 @@ def running_sum(df: DataFrame, order: Sequence[str], weight: str | None = None,
     def scan(batches):
         part = TaskContext.get().partitionId()
         carry = 0.0
-        for pdf in batches:
-            w = (pdf[wname].astype("float64").fillna(0.0).to_numpy() if wname
-                 else np.ones(len(pdf)))
-            local = carry + np.cumsum(w)
+        for batch in batches:
+            w = (batch.column(wname).cast(pa.float64()).to_numpy(zero_copy_only=False) if wname
+                 else np.ones(batch.num_rows))
+            local = carry + np.cumsum(np.where(np.isnan(w), 0.0, w))
             if len(local):
                 carry = float(local[-1])
-            pdf["_part"] = np.int32(part)
-            pdf["_local"] = local
-            yield pdf
+            yield _with_columns(batch, _part=pa.array(np.full(len(local), part, np.int32)), _local=pa.array(local))
 
-    local = _sorted_parts(df, order, partitions).mapInPandas(scan, schema)
+    local = _sorted_parts(df, order, partitions).mapInArrow(scan, schema)
     local = local.persist(StorageLevel.MEMORY_AND_DISK)
     totals = local.groupBy("_part").agg(F.max("_local").alias("_total"))
     offsets = totals.select(
@@ -82,21 +85,18 @@ def forward_fill(df: DataFrame, value: str, order: Sequence[str], out: str,
         part = TaskContext.get().partitionId()
         last = None
         seq = 0
-        for pdf in batches:
-            s = pdf[value].astype("object").where(pdf[value].notna(), None)
-            filled = s.ffill()
+        for batch in batches:
+            n = batch.num_rows
+            filled = pc.fill_null_forward(batch.column(value))
             if last is not None:
-                filled = filled.where(filled.notna(), last)
-            nonnull = s.dropna()
-            if len(nonnull):
-                last = nonnull.iloc[-1]
-            pdf["_part"] = np.int32(part)
-            pdf["_seq"] = np.arange(seq, seq + len(pdf), dtype="int64")
-            seq += len(pdf)
-            pdf["_local"] = pd.Series(filled.to_numpy(), index=pdf.index).where(filled.notna(), None)
-            yield pdf
-
-    local = _sorted_parts(df, order, partitions).mapInPandas(scan, schema)
+                filled = pc.fill_null(filled, last)
+            if n and filled[n - 1].is_valid:
+                last = filled[n - 1]
+            yield _with_columns(batch, _part=pa.array(np.full(n, part, np.int32)),
+                                _seq=pa.array(np.arange(seq, seq + n)), _local=filled)
+            seq += n
+
+    local = _sorted_parts(df, order, partitions).mapInArrow(scan, schema)
     local = local.persist(StorageLevel.MEMORY_AND_DISK)
     known = local.filter(col(value).isNotNull())
     per_part = known.groupBy("_part").agg(

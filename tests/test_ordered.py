@@ -38,3 +38,12 @@ def test_running_sum_independent_of_partitioning(spark):
     b = {r.id: r.running for r in running_sum(df, ["id"], "w", partitions=9).collect()}
     assert a == b
     assert a[999] == sum(i % 3 for i in range(1000))
+
+
+def test_scans_keep_large_ids_beside_nulls(spark):
+    big = 2 ** 60 + 1
+    df = spark.createDataFrame([(1, big, "a"), (2, None, None), (3, big + 2, "b")], "id long, other long, t string")
+    summed = running_sum(df, ["id"], partitions=1).collect()
+    assert {r.id: r.other for r in summed} == {1: big, 2: None, 3: big + 2}
+    filled = forward_fill(df, "other", ["id"], "f", partitions=2).collect()
+    assert {r.id: (r.f, r.t) for r in filled} == {1: (big, "a"), 2: (big, None), 3: (big + 2, "b")}
