@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import col, nan_to_null
+from foldwise.operators.encoding import fit_ordinal
 from foldwise.operators.group_stats import (GroupStatsSpec, fit_group_stats, group_lookup,
                                             transfer_by_key as attach_means, with_extension)
-from foldwise.plans.manifest import (CLEAN_FEATURES, distinct_scoring, fit_clean, new_passengers,
-                                     passengers)
+from foldwise.plans.features import CATEGORICAL, choose_keys, cleaned_tables
+from foldwise.plans.manifest import distinct_scoring, new_passengers, passengers
 
 FULL_NUMERIC = ["mean", "var", "max", "min", "skew", "median"]
 
@@ -107,8 +108,7 @@ def group_stats_sweep_frames(train: DataFrame, scoring: DataFrame, keys: list[st
     """Fits one lookup per key on ``train`` and attaches every lookup to both
     tables with chained joins; returns (train, scoring, feature names)."""
     names: list[str] = []
-    for spec in sweep_specs(keys, numeric, categorical):
-        model = fit_group_stats(train, spec)
+    for model in [fit_group_stats(train, spec) for spec in sweep_specs(keys, numeric, categorical)]:
         train = model.transform(train)
         scoring = model.transform(scoring)
         names += model.feature_names
@@ -116,14 +116,11 @@ def group_stats_sweep_frames(train: DataFrame, scoring: DataFrame, keys: list[st
 
 
 def group_stats_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """For the ticket-class, sex and port keys of the cleaned tables, statistics of
-    fare and of every other categorical column, attached to training and scoring
-    rows (tagged by ``source``)."""
-    clean, model = fit_clean(passengers(spark, folder))
-    scoring = model.transform(distinct_scoring(new_passengers(spark, folder)))
-    categorical = [c for c in CLEAN_FEATURES if c != "fare"]
-    train, scoring, names = group_stats_sweep_frames(
-        clean.drop("survived"), scoring, ["pclass", "sex_code", "embarked_code"], ["fare"],
-        categorical)
+    """For every key that the chi-squared and mutual-information tests choose among the
+    six categorical columns of the cleaned tables, statistics of fare and of every other
+    categorical column, attached to training and scoring rows (tagged by ``source``)."""
+    base = cleaned_tables(spark, folder)
+    keys = choose_keys(fit_ordinal(base.train, CATEGORICAL).transform(base.train, suffix=""), CATEGORICAL)
+    train, scoring, names = group_stats_sweep_frames(base.train, base.scoring, keys, ["fare"], CATEGORICAL)
     return (train.select(F.lit("train").alias("source"), "passenger_id", *names)
             .unionByName(scoring.select(F.lit("new").alias("source"), "passenger_id", *names)))
