@@ -2,9 +2,10 @@
 
 Every pair of neighbouring words of a document is joined to the places where licence
 templates hold the same pair. Document place minus template place is the diagonal, so
-the words of one notice all vote for the same one. Neighbouring diagonals are merged,
-which bridges words left out or added, and a span counts if enough of its template
-has voted.
+the words of one notice all vote for the same one. Words left out or added move the
+rest of a notice to a neighbouring diagonal. So the votes are gathered in narrow strips
+of diagonals, and a strip that holds enough of a template is verified: the longest run of
+votes that follows the word order of both texts must cover enough of it.
 """
 
 from __future__ import annotations
@@ -31,9 +32,19 @@ NOTICES = [
     ("cc", "licensed under a creative commons attribution"),
 ]
 
-#: Diagonals this close belong to one span.
+#: Words left out or added at one place move the diagonal by at most this much.
 NEIGHBOURS = 3
 
+#: Most template places in word order among ``votes`` on the diagonals from ``low`` to ``low + spread``.
+#: ``done`` holds the votes seen so far, each with the longest run that ends there.
+IN_ORDER = f"""aggregate(
+    filter(votes, v -> v.diagonal BETWEEN low AND low + spread),
+    cast(array() AS array<struct<at:int,diagonal:int,run:int>>),
+    (done, v) -> concat(done, array(named_struct('at', v.at, 'diagonal', v.diagonal, 'run', 1 + coalesce(array_max(transform(
+        filter(done, d -> d.at < v.at AND d.at + d.diagonal < v.at + v.diagonal AND abs(d.diagonal - v.diagonal) <= {NEIGHBOURS}),
+        d -> d.run)), 0)))),
+    done -> array_max(done.run))"""
+
 
 def folded(text: Column) -> Column:
     """The text with A-Z in lower case. ``lower`` also turns the Kelvin sign and the dotted
@@ -60,27 +71,33 @@ def scan_licenses(documents: DataFrame, phrases: list[tuple[str, str]] = PHRASES
 
     Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased and
     counted from 0. ``exact`` rows are places of a phrase word for word. The others are
-    notices of which at least ``coverage`` of the word pairs were found on neighbouring
-    diagonals. Texts that are null, empty or of one word have no rows. Rows that repeat
-    a doc_id are read as one document holding all their spans; rows without a doc_id are
-    left out.
+    notices of which at least ``coverage`` of the word pairs were found, each once and in
+    order. Each pair that may be missing can move the rest by ``NEIGHBOURS`` words. Of finds
+    that overlap so far, the fullest is given. Texts that are null, empty or of one word
+    have no rows. Rows that repeat a doc_id are read as one document holding all their
+    spans; rows without a doc_id are left out.
     """
     # The one-element explode makes the words a column of their own; else each use would split the text again.
     words = documents.where("doc_id IS NOT NULL").select("doc_id", F.explode(F.array(words_of(F.col("text")))).alias("words"))
     pairs = words.select("doc_id", F.posexplode(F.expr("transform(words, (word, i) -> xxhash64(word, get(words, i + 1)))")).alias("place", "pair"))
-    places = template_places(documents.sparkSession, phrases, notices)
-    votes = (pairs.join(F.broadcast(places), "pair").select("doc_id", "template", "label", "exact", "length", "at", F.expr("place - at").alias("diagonal")).distinct()
-             .groupBy("doc_id", "template", "label", "exact", "length", "diagonal").agg(F.count("*").alias("votes")))
-    phrases_found = votes.where("exact AND votes = length").select("doc_id", "label", "exact", F.col("diagonal").alias("first_word"), F.lit(1.0).alias("share"))
-
-    along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
-    spans = (votes.where("NOT exact")
-             .withColumn("opens", F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > NEIGHBOURS, F.lit(True)))
-             .withColumn("span", F.sum(F.col("opens").cast("int")).over(along))
-             .groupBy("doc_id", "template", "label", "exact", "length", "span")
-             .agg(F.greatest(F.min("diagonal"), F.lit(0)).alias("first_word"), F.least(F.sum("votes") / F.first("length"), F.lit(1.0)).alias("share"))
-             .where(F.col("share") >= coverage).select("doc_id", "label", "exact", "first_word", "share"))
-    return phrases_found.union(spans)
+    places = (template_places(documents.sparkSession, phrases, notices)
+              .withColumn("needed", F.when(F.col("exact"), F.col("length")).otherwise(F.ceil(F.col("length") * F.lit(coverage))).cast("int"))
+              .withColumn("spread", F.when(F.col("exact"), 0).otherwise(NEIGHBOURS * F.greatest(F.col("length") - F.col("needed"), F.lit(1)))))
+    # Strip k holds all spans whose lowest diagonal is one of the spread + 1 from k * (spread + 1) on.
+    strips = (pairs.join(F.broadcast(places), "pair").withColumn("diagonal", F.expr("place - at"))
+              .withColumn("strip", F.explode(F.expr("sequence(floor((diagonal - spread) / (spread + 1)), floor(diagonal / (spread + 1)))")))
+              .groupBy("doc_id", "template", "label", "exact", "length", "needed", "spread", "strip")
+              .agg(F.collect_set(F.struct("at", "diagonal")).alias("votes"))
+              .where("size(votes) >= needed AND size(array_distinct(votes.at)) >= needed"))
+    best = (strips.withColumn("votes", F.array_sort("votes"))
+            .withColumn("lows", F.expr("filter(array_distinct(votes.diagonal), d -> d < (strip + 1) * (spread + 1) AND d >= strip * (spread + 1))"))
+            .withColumn("found", F.expr(f"array_max(transform(lows, low -> named_struct('run', {IN_ORDER}, 'low', low)))"))
+            .where("found.run >= needed"))
+    along = Window.partitionBy("doc_id", "template").orderBy("strip")
+    fuller = lambda other: F.coalesce((F.abs(other["low"] - F.col("found.low")) <= F.col("spread")) & (other > F.col("found")), F.lit(False))
+    return (best.withColumn("before", F.lag("found").over(along)).withColumn("after", F.lead("found").over(along))
+            .where(~fuller(F.col("before")) & ~fuller(F.col("after")))
+            .select("doc_id", "label", "exact", F.greatest("found.low", F.lit(0)).alias("first_word"), (F.col("found.run") / F.col("length")).alias("share")))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

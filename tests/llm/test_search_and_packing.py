@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from foldwise.llm.decontamination import find_benchmark_items, smallest_edit
-from foldwise.llm.license_scan import scan_licenses
+from foldwise.llm.license_scan import NOTICES, scan_licenses
 from foldwise.llm.packing import WordTokenizer, best_fit, pack, token_pieces
 from foldwise.llm.url_filter import RULES, filter_urls
 from foldwise.llm.vector_search import nearest_vectors
@@ -78,6 +78,19 @@ def test_license_spans(spark):
     assert {(r.doc_id, r.label) for r in found if not r.exact} == {(2, "gpl")}
 
 
+def test_license_notices_need_their_words_once_and_in_order(spark):
+    notice = dict(NOTICES)["apache"]
+    words = notice.split()
+    rows = [
+        (1, "the license " * 8), (2, " ".join(f"{a} {b}" for a, b in reversed(list(zip(words, words[1:]))))),
+        (3, " ".join(f"{a} {b} x" for a, b in zip(words, words[1:]))),
+        (4, f"{notice} {notice}"), (5, "so " * 9 + notice.replace("use this", "use or sell this").replace("a copy of ", "")),
+    ]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).where("NOT exact").collect()
+    assert sorted((r.doc_id, r.label, r.first_word, round(r.share, 2)) for r in found) == [
+        (4, "apache", 0, 1.0), (4, "apache", len(words), 1.0), (5, "apache", 8, 0.75)]
+
+
 def test_page_verdicts_follow_rules_then_aliases(spark):
     link = '<link rel="canonical" href="%s">'
     rows = [
