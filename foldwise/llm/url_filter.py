@@ -51,14 +51,26 @@ def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
     return found
 
 
+def resolved(target: Column, url: Column) -> Column:
+    """The full address of a link target on the page ``url``. Null if the target is empty;
+    targets with a scheme of their own stay as they are."""
+    own, rest = F.regexp_extract(target, "^([^?#]*)", 1), F.regexp_extract(target, "^[^?#]*(.*)", 1)
+    path = F.when(own == "", path_of(url)).when(own.startswith("/"), own).otherwise(
+        F.concat(F.coalesce(F.nullif(F.regexp_extract(path_of(url), "^(.*/)", 1), F.lit("")), F.lit("/")), own))
+    # "." and ".." name folders; as the last part they leave a closing slash.
+    parts = F.split(F.regexp_replace(path, "(/\\.\\.?)$", "$1/"), "/")
+    kept = F.aggregate(parts, F.array().cast("array<string>"), lambda done, part: F.when(part == ".", done).when(
+        part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(F.concat(done, F.array(part))))
+    return (F.when(target == "", None).when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+            .otherwise(F.concat(F.lit("http://"), host_of(url), F.array_join(kept, "/"), rest)))
+
+
 def declared_links(pages: DataFrame) -> DataFrame:
-    """Plain addresses ``src, dst`` tied by canonical links and refresh redirects in the pages' HTML."""
+    """Addresses ``src, dst`` tied by canonical links and refresh redirects in the pages' HTML."""
     tags = F.concat(*[F.regexp_extract_all("html", F.lit(tag), F.lit(0)) for tag in (CANONICAL_LINK, REFRESH)])
-    target = F.regexp_extract("tag", TARGET, 1)
-    target = F.when(target.startswith("//"), F.concat(F.lit("http:"), target)).when(
-        target.startswith("/"), F.concat(F.lit("http://"), host_of(F.col("url")), target)).otherwise(target)
     return (pages.select("url", F.explode(tags).alias("tag"))
-            .select(plain_address(F.col("url")).alias("src"), plain_address(target).alias("dst")).dropna().distinct())
+            .select(F.col("url").alias("src"), resolved(F.regexp_extract("tag", TARGET, 1), F.col("url")).alias("dst")))
 
 
 def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], redirects: DataFrame | None = None) -> DataFrame:
@@ -66,7 +78,8 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], redirects:
 
     Returns ``page_id, host, path, rule, verdict``. The longest fitting rule decides. Where
     none fits, the page takes its aliases' verdict: allow if a rule allows any of them,
-    else block if a rule blocks any, else allow. ``redirects`` may add known redirects as
+    else block if a rule blocks any, else allow. Aliases count whether or not they are among
+    the pages. ``redirects`` may add known redirects as
     ``src, dst`` addresses. A null url, or one without ``://``, has an empty host and path,
     no aliases and the verdict allow. Repeated rows are judged alike; further columns are
     ignored.
@@ -76,10 +89,14 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], redirects:
               .withColumn("found", fitting_rule(F.col("host"), F.col("path"), rules)))
     links = declared_links(pages)
     if redirects is not None:
-        links = links.union(redirects.select(plain_address(F.col("src")), plain_address(F.col("dst"))).dropna())
-    component = stored(connected_components(links), "aliases")
-
-    votes = (judged.where("found IS NOT NULL AND address IS NOT NULL").groupBy("address")
+        links = links.union(redirects.select("src", "dst"))
+    links = stored(links.dropna().distinct(), "links")
+    component = stored(connected_components(links.select(plain_address(F.col("src")).alias("src"), plain_address(F.col("dst")).alias("dst"))), "aliases")
+
+    end = F.col("end")
+    ends = (links.select(F.explode(F.array("src", "dst")).alias("end"))
+            .select(plain_address(end).alias("address"), fitting_rule(host_of(end), path_of(end), rules).alias("found")))
+    votes = (judged.select("address", "found").union(ends).where("found IS NOT NULL AND address IS NOT NULL").groupBy("address")
              .agg(F.min("found.verdict").alias("vote"))  # "allow" comes before "block"
              .join(component.withColumnRenamed("node", "address"), "address", "left"))
     group_votes = votes.where("component IS NOT NULL").groupBy("component").agg(F.min("vote").alias("vote"))

@@ -108,6 +108,20 @@ def test_page_verdicts_follow_rules_then_aliases(spark):
     assert got[3] == got[8] == got[9] == "allow" and got[4] == "block"
 
 
+def test_links_to_pages_not_crawled_carry_their_verdict(spark):
+    link, refresh = '<link rel="canonical" href="%s">', '<meta http-equiv="refresh" content="0; url=%s">'
+    rows = [
+        (1, "http://one.info/a", link % "http://gone.net/x"), (2, "http://two.info/a", refresh % "//gone.example.com/de/x"),
+        (3, "http://three.info/a/b", link % "../c/./d.html"), (4, "http://three.info/c/d", link % "http://gone.net/y"),
+        (5, "http://four.info/a/b", refresh % "c"), (6, "http://four.info/a/c", link % "http://gone.net/z"),
+        (7, "http://five.info/a", link % "mailto:x@gone.net"), (8, "http://six.info", link % "e?u=http://gone.net/"), (9, "http://seven.info/a", None),
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    redirects = spark.createDataFrame([("http://gone.net/w", "http://seven.info/a")], "src string, dst string")
+    got = {r.page_id for r in filter_urls(pages, RULES, redirects).collect() if r.verdict == "block"}
+    assert got == {1, 2, 3, 4, 5, 6, 9}
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
