@@ -10,7 +10,7 @@ then checked by exact edit distance over the whole item.
 Windows are sized by the item: those of half its length, rounded down to a power of two,
 read forwards in its first half and backwards in its second. Within the edits allowed,
 an item always keeps ``RUN`` neighbouring words, so only windows that begin with such a
-run are embedded.
+run are embedded. Short items are looked up by one hash of all their words instead.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from foldwise.sources.tables import read_table
 RUN = 3
 WALKS, SAMPLED = 6, 3
 FILTER_BITS = 23
-#: Items of fewer words cannot be told from ordinary prose.
+#: Items of fewer words are found word for word only; edited, they cannot be told from ordinary prose.
 SHORTEST = 8
 WIDTHS = [4 << k for k in range(12)]
 
@@ -58,13 +58,18 @@ def run_marks(runs: np.ndarray, forward: bool, width: int) -> np.ndarray:
 
 
 def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keys of all windows of each item, and the filter numbers of the runs they begin with."""
+    """Keys of all windows of each item, and the filter numbers of the runs they begin with.
+    A short item has one key for the whole of it."""
     hasher = WordHasher()
     for batch in slices(batches):
         words, _, first = hasher(*text_buffer(batch.column("text")))
         for item, a, b in zip(batch.column("item").to_pylist(), first.tolist(), first[1:].tolist()):
             n, own = b - a, words[a:b]
             if n < SHORTEST:
+                if n:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([item]), pa.array([0]), pa.array(ngrams(own, n).view(np.int64)), pa.array([0]), pa.array([n]), pa.array([True])],
+                        ["item", "at", "key", "mark", "width", "whole"])
                 continue
             width, runs = 1 << ((n // 2).bit_length() - 1), ngrams(own, RUN)
             for forward in (True, False):
@@ -74,7 +79,7 @@ def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 keys, marks = embedded_keys(own, start, forward, width), run_marks(runs[at], forward, width)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(keys.size, item)), pa.array(np.repeat(at, WALKS)), pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(marks, WALKS)),
-                     pa.array(np.full(keys.size, width))], ["item", "at", "key", "mark", "width"])
+                     pa.array(np.full(keys.size, width)), pa.array(np.zeros(keys.size, bool))], ["item", "at", "key", "mark", "width", "whole"])
 
 
 def _filter_of(rows: DataFrame, column: str) -> np.ndarray:
@@ -121,15 +126,17 @@ def find_benchmark_items(documents: DataFrame, items: DataFrame, percent: int =
     Returns one row per document and item found: ``doc_id, item_id, last_word, edits``, the
     least number of words added, dropped or changed and the number of the last word of that
     place. Words are parted by ASCII white space, with A-Z lower-cased. Items under eight
-    words, null texts and rows without an id are left out. Rows that repeat an id are
+    words are found without edits only. Texts that are null or have no words and rows
+    without an id are left out. Rows that repeat an id are
     searched one by one and reported once. Other columns are ignored.
     """
     items = items.select(F.col("item_id").cast("long").alias("item"), F.col("text")).dropna()
     documents = documents.select(F.col("doc_id").cast("long").alias("doc"), "text").dropna()
-    windows = stored(items.mapInArrow(_item_windows, "item long, at long, key long, mark long, width long"), "items")
-    widths = sorted(r["width"] for r in windows.select("width").distinct().collect())  # powers of two
+    windows = stored(items.mapInArrow(_item_windows, "item long, at long, key long, mark long, width long, whole boolean"), "items")
+    shapes = sorted((r["width"], r["whole"]) for r in windows.select("width", "whole").distinct().collect())
+    widths, lengths = ([width for width, whole in shapes if whole == short] for short in (False, True))  # widths are powers of two
     share = documents.sparkSession.sparkContext.broadcast
-    runs_set = share(_filter_of(windows, "mark"))
+    runs_set = share(_filter_of(windows.where("NOT whole"), "mark"))
     keys_set = share(_filter_of(windows.select(F.shiftrightunsigned("key", 64 - FILTER_BITS).alias("key")), "key"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,6 +144,16 @@ def find_benchmark_items(documents: DataFrame, items: DataFrame, percent: int =
         for batch in slices(batches):
             words, _, first = hasher(*text_buffer(batch.column("text")))
             runs, ids = ngrams(words, RUN), batch.column("doc").to_numpy()
+            for n in lengths:
+                keys = ngrams(words, n)
+                at = np.flatnonzero(_is_set(keys_set.value, _key_mark(keys)))
+                document = np.searchsorted(first, at, side="right") - 1
+                inside = at + n <= first[document + 1]
+                at, document = at[inside], document[inside]
+                if len(at):  # the first place of an item in a document is enough
+                    _, once = np.unique(np.stack([document, keys[at].view(np.int64)]), axis=1, return_index=True)
+                    at, document = at[once], document[once]
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[document]), pa.array(at - first[document]), pa.array(keys[at].view(np.int64))], ["doc", "place", "key"])
             for width in widths:
                 for forward in (True, False):
                     at = np.flatnonzero(_is_set(runs_set.value, run_marks(runs, forward, width)))
@@ -154,7 +171,7 @@ def find_benchmark_items(documents: DataFrame, items: DataFrame, percent: int =
                 words = text.encode().lower().split()
                 for candidate in candidates:
                     item = candidate["text"].encode().lower().split()
-                    allowed, found = len(item) * (100 - percent) // 100, None
+                    allowed, found = len(item) * (100 - percent) // 100 if len(item) >= SHORTEST else 0, None
                     for start in sorted(set(candidate["starts"])):
                         low = max(0, start - 2 * allowed)
                         edits, end = smallest_edit(item, words[low:start + len(item) + 2 * allowed])

@@ -66,6 +66,14 @@ def test_benchmark_items_are_found_under_edits(spark):
     assert find_benchmark_items(table, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    items = [(1, "Who wrote the first novel?"), (2, "wombat"), (3, "one two three four five six seven"), (4, " \n")]
+    texts = [(1, "a b who  WROTE the\nfirst novel? Who wrote the first novel?"), (2, "who wrote the last novel? one two three"), (3, "four five six seven"),
+             (4, "x one two three four five six seven"), (5, "one two three four six seven"), (6, ""), (7, "Wombat")]
+    found = find_benchmark_items(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {(1, 1, 6, 0), (4, 3, 7, 0), (7, 2, 0, 0)}
+
+
 def test_license_spans(spark):
     rows = [
         (1, "Released under the MIT License. Not the mit  LICENSE!"),
