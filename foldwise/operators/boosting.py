@@ -1,11 +1,11 @@
 """Second-order gradient-boosted trees for a 0/1 label (Chen and Guestrin, 2016).
 
-Trees grow breadth-first: each level of a tree is one Spark aggregation over the
-round's sampled rows, keyed by (node, feature, value), followed by a windowed
-running sum per (node, feature) over distinct values. Only the chosen split of
-each open node (a handful of rows) reaches the driver. The tree being grown routes
-rows with ``CASE WHEN`` expressions; whole forests score Arrow batches over node
-arrays, so prediction needs no shuffle and has no limit on nodes.
+One forest or many are fitted over one shared copy of the rows, each row with one margin
+per forest. Every round first sums up the drawn rows that agree in all drawn features. What
+is left grows all trees level by level in the same scans (``split_search``), so that only
+split candidates, a few per open node and feature, reach the driver; sums of less than a
+fixed size are fetched and searched there at once. Whole forests score Arrow batches over
+node arrays, so prediction needs no shuffle and has no limit on nodes.
 
 Rules: residual r = y - p and weight h = p(1 - p) from the current margin;
 similarity G^2 / (W + lambda + 1e-5); gain = sim(left) + sim(right) - sim(parent)
@@ -17,21 +17,28 @@ left; NULL and NaN go right.
 
 from __future__ import annotations
 
+import hashlib
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import col
 from foldwise.operators.sampling import draw_limits, is_drawn
+from foldwise.operators.split_search import CHUNK, Question, Range, joined, split_candidates
+from foldwise.operators.trees import Node, Route, Tree, as_lists, cells_of, list_rows, route
+from foldwise.sources.tables import StoredTable
 
 NODE_SCHEMA = ("tree int, node int, feature string, threshold double, gain double, "
                "cover double, leaf_value double")
+#: Gains within this share of each other are equal: sums taken in another order differ so.
+TIE = 1e-10
 
 
 @dataclass(frozen=True)
@@ -48,78 +55,234 @@ class BoostParams:
     seed: int = 42
 
 
-@dataclass
-class Node:
-    node: int
-    cover: float
-    feature: str | None = None
-    threshold: float | None = None
-    gain: float | None = None
-    leaf_value: float | None = None
+# ---------------------------------------------------------------------------
+# Growing trees.
+
+
+def with_gains(candidates: pd.DataFrame, reg_lambda: float | np.ndarray) -> pd.DataFrame:
+    """Adds ``gain`` to split candidates and leaves out those with an empty side."""
+    c = candidates[candidates.threshold.notna() & (candidates.left_n < candidates.node_n)]
+
+    def similarity(g: pd.Series, h: pd.Series) -> pd.Series:
+        return g * g / (h + (reg_lambda if np.isscalar(reg_lambda) else reg_lambda[c.trial]) + 1e-5)
 
-    @property
-    def is_leaf(self) -> bool:
-        return self.feature is None
+    left, right = similarity(c.left_g, c.left_h), similarity(c.node_g - c.left_g, c.node_h - c.left_h)
+    whole = similarity(c.node_g, c.node_h)
+    return c.assign(gain=left + right - whole, tie=TIE * (left + right + whole))
 
 
-Tree = dict  # node id -> Node
+def best_splits(gains: pd.DataFrame, gamma: float | np.ndarray = 0.0) -> pd.DataFrame:
+    """The candidate with the greatest gain above ``gamma`` for each trial and node; ties go
+    to the lower threshold, then to the earlier feature."""
+    able = gains[gains.gain > (gamma if np.isscalar(gamma) else gamma[gains.trial])]
+    top = able.groupby(["trial", "node"]).gain.transform("max")
+    return (able[able.gain >= top - able.tie].sort_values(["trial", "node", "threshold", "feature"])
+            .drop_duplicates(["trial", "node"]))
 
 
-def similarity(g: Column, h: Column, lam: float) -> Column:
-    return g * g / (h + F.lit(lam + 1e-5))
+@dataclass
+class _Open:
+    """A node that may still split: its sums, and the values its rows can have."""
+
+    g: float
+    h: float
+    n: int
+    bounds: list[tuple[float, float]]
+
+
+def grow_trees(sample: DataFrame | pa.Table, features: Sequence[str], trials: Sequence[int], params: Sequence[BoostParams],
+               rows: int, bounds: Sequence[tuple[float, float]]) -> dict[int, Tree]:
+    """One tree for each trial, all grown level by level in the same scans.
+
+    ``sample`` is as ``split_candidates`` takes it and holds about ``rows`` rows with values
+    within ``bounds``; both only guide the search. ``params`` has every trial's, from 0 on.
+    A trial without rows gets no tree."""
+    features, bounds = list(features), list(bounds)
+    trees: dict[int, Tree] = {t: {1: Node(1, 0.0)} for t in trials}
+    opened = {(t, 1): _Open(0.0, np.inf, rows, bounds) for t in trials}
+    lam, gamma = (np.array([float(getattr(p, name)) for p in params]) for name in ("reg_lambda", "gamma"))
+    depth = 0
+    while opened:
+        asked = {k: o for k, o in opened.items() if depth < params[k[0]].tree_height and o.h > params[k[0]].cover} if depth else opened
+        questions = {(t, n, f): Question([Range(*o.bounds[f], o.n)]) for (t, n), o in asked.items() for f in range(len(features))}
+        found = split_candidates(sample, features, trees, questions, trials, [p.quantiles for p in params])
+        if not depth:
+            roots = found.drop_duplicates("trial")
+            opened = {(r.trial, 1): _Open(r.node_g, r.node_h, int(r.node_n), bounds) for r in roots.itertuples()}
+            if not opened:
+                return {}
+            able = [t for t, _ in opened if params[t].tree_height > 0 and opened[t, 1].h > params[t].cover]
+            found = found[found.trial.isin(able)]
+        splits = {(b.trial, b.node): b for b in best_splits(with_gains(found, lam), gamma).itertuples()} if len(found) else {}
+        below = {}
+        for (t, n), o in opened.items():
+            node = trees[t][n] = Node(n, float(o.h))
+            split = splits.get((t, n))
+            if split is None:
+                node.leaf_value = float(o.g / (o.h + lam[t] + 1e-5))
+                continue
+            f, x = split.feature, float(split.threshold)
+            node.feature, node.threshold, node.gain = features[f], x, float(split.gain)
+            sides = [(split.left_g, split.left_h, split.left_n, (o.bounds[f][0], x)),
+                     (o.g - split.left_g, o.h - split.left_h, o.n - split.left_n, (x, o.bounds[f][1]))]
+            for child, (g, h, rest, bound) in zip((2 * n, 2 * n + 1), sides):
+                below[t, child] = _Open(g, h, int(rest), [*o.bounds[:f], bound, *o.bounds[f + 1:]])
+                trees[t][child] = Node(child, h)
+        opened = below
+        depth += 1
+    return trees
+
+
+def round_features(features: Sequence[str], params: BoostParams, rnd: int) -> list[str]:
+    """int(m * feature_ratio) features drawn without replacement by a seeded hash,
+    returned in input order."""
+    k = int(len(features) * params.feature_ratio)
+    ranked = sorted(features, key=lambda f: hashlib.md5(
+        f"{params.seed}:cols:{rnd}:{f}".encode()).hexdigest())
+    chosen = set(ranked[:k])
+    return [f for f in features if f in chosen]
 
 
 # ---------------------------------------------------------------------------
-# Expressions built from trees.
+# Fitting forests.
+
+
+@dataclass
+class _Round:
+    """The trees of one round, for rows whose cells are its ``features``."""
+
+    features: list[str]
+    routes: dict[int, Route]
+    rates: dict[int, float]
+
+    def add_to(self, margins: np.ndarray, batch: pa.RecordBatch | pa.Table) -> None:
+        cells = cells_of(batch, self.features)
+        for trial, tree in self.routes.items():
+            margins[:, trial] += self.rates[trial] * tree.leaf[tree.reached(cells)]
+
+
+def _margins(batch: pa.RecordBatch | pa.Table, forests: int, later: Sequence[_Round]) -> np.ndarray:
+    """Margins of a batch: those stored with the rows, and what later rounds add."""
+    out = list_rows(batch.column("_margins"), forests).copy()
+    for trees in later:
+        trees.add_to(out, batch)
+    return out
+
+
+def _with_margins(state: DataFrame, forests: int, later: Sequence[_Round]) -> DataFrame:
+    """The rows with up-to-date margins."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.schema.get_field_index("_margins")
+            yield batch.set_column(place, "_margins", as_lists(_margins(batch, forests, later)))
+
+    return state.mapInArrow(run, state.schema) if later else state
+
+
+def _gradients(rows: DataFrame, drawn: Sequence[str], trials: Sequence[int], forests: int, later: Sequence[_Round]) -> DataFrame:
+    """Residuals and weights for every trial, summed over rows of a task that agree in all
+    drawn features: such rows stay together in every tree. ``_n`` counts them."""
+    needed = list(dict.fromkeys([*drawn, *(f for r in later for f in r.features)]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in joined(batches, len(needed) + 3 * forests):
+            cells = cells_of(table, drawn)
+            p = 1 / (1 + np.exp(-_margins(table, forests, later)[:, trials]))
+            order = np.lexsort(cells.T)
+            cells, p, y = cells[order], p[order], table.column("_y").to_numpy()[order, None]
+            new = np.ones(len(cells), bool)
+            new[1:] = ((cells[1:] != cells[:-1]) & ~(np.isnan(cells[1:]) & np.isnan(cells[:-1]))).any(axis=1)
+            at = np.flatnonzero(new)
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(c, from_pandas=True) for c in cells[at].T), pa.array(np.diff(np.append(at, len(cells)))),
+                 as_lists(np.add.reduceat(y - p, at)), as_lists(np.add.reduceat(p * (1 - p), at))], [*drawn, "_n", "_g", "_h"])
+
+    schema = ", ".join(f"`{f}` double" for f in drawn) + ", _n long, _g array<double>, _h array<double>"
+    return rows.select(*[col(f) for f in needed], "_y", "_margins").mapInArrow(run, schema)
+
+
+def fit_forests(rows: DataFrame, features: Sequence[str], label: str, id_col: str, trials: Sequence[BoostParams],
+                split: str | None = None, on_round: Callable[[int, DataFrame, float], None] | None = None,
+                checkpoint_every: int = 5) -> list["BoostModel"]:
+    """One forest for each parameter set, fitted together over one shared copy of the rows.
+
+    The sets share seed and sampling ratios, so all trees of a round see the same rows and
+    features. Each round draws exactly int(sample_ratio * n) rows; an empty draw adds no
+    tree. Only rows whose ``split`` column is 'train' are fitted, or all rows without one;
+    the others carry margins too. Rows live in a written table that is replaced every few
+    rounds, so a lost executor costs at most these rounds. ``on_round(k, rows, seconds)`` is
+    called before the first round and after each one, with ``_split``, ``_y`` and
+    ``_margins``, the margins of all forests after k trees."""
+    first, features = trials[0], list(features)
+    if any((t.seed, t.feature_ratio, t.sample_ratio) != (first.seed, first.feature_ratio, first.sample_ratio) for t in trials):
+        raise ValueError("forests fitted together must share seed and sampling ratios")
+    count = len(trials)
+    start = StoredTable(rows.select(
+        col(id_col).alias("_id"), *[F.when(~F.isnan(col(f).cast("double")), col(f).cast("double")).alias(f) for f in features],
+        (col(split) if split else F.lit("train")).alias("_split"), col(label).cast("double").alias("_y"),
+        F.array_repeat(F.lit(0.0), count).alias("_margins")), "boosting")
+    state = start
+    fitted = F.col("_split") == "train"
+    ends = state.rows.where(fitted).agg(F.count("*").alias("_n"), *[f(col(c)).alias(f"{f.__name__}:{c}") for c in features for f in (F.min, F.max)]).first()
+    bounds = {c: (ends[f"min:{c}"] or 0.0, ends[f"max:{c}"] or 0.0) for c in features}
+    limits = draw_limits(state.rows.where(fitted), "_id", first.seed, first.sample_ratio, max(t.epoch for t in trials))
+    models = [BoostModel([], t.learning_rate, features, [], t) for t in trials]
+    later: list[_Round] = []
+    began = time.time()
 
+    def report(k: int) -> None:
+        if on_round is not None:
+            on_round(k, _with_margins(state.rows, count, later).select("_split", "_y", "_margins"), time.time() - began)
+
+    report(0)
+    for rnd, limit in enumerate(limits):
+        active, drawn = [i for i, t in enumerate(trials) if t.epoch > rnd], round_features(features, first, rnd)
+        if drawn and limit is not None:
+            sample = _gradients(state.rows.where(fitted & is_drawn(F.col("_id"), first.seed, rnd, limit)), drawn, active, count, later)
+            sample = sample.persist(StorageLevel.MEMORY_AND_DISK)
+            size = sample.count()
+            small = size * (len(drawn) + 2 * len(active)) <= CHUNK
+            grown = grow_trees(sample.toArrow() if small else sample, drawn, active, trials, size, [bounds[f] for f in drawn])
+            sample.unpersist()
+            for i, tree in grown.items():
+                models[i].trees.append(tree)
+            later.append(_Round(drawn, {i: route(t, drawn) for i, t in grown.items()}, {i: trials[i].learning_rate for i in grown}))
+            if len(later) == checkpoint_every:
+                old, state, later = state, StoredTable(_with_margins(state.rows, count, later), "boosting"), []
+                old.remove()
+        for i in active:
+            models[i].round_seconds.append(time.time() - began)
+        report(rnd + 1)
+    state.remove()
+    return models
 
-def _walk(tree: Tree, n: int, values: dict[str, Column], leaf) -> Column:
-    node = tree[n]
-    if node.is_leaf:
-        return leaf(node)
-    x = values[node.feature]
-    # NULL makes the condition NULL and NaN compares greater, so both go right.
-    return F.when(x <= F.lit(float(node.threshold)), _walk(tree, 2 * n, values, leaf)).otherwise(
-        _walk(tree, 2 * n + 1, values, leaf))
 
+def fit_boost(rows: DataFrame, features: Sequence[str], label: str, id_col: str,
+              params: BoostParams = BoostParams(), checkpoint_every: int = 5, split: str | None = None,
+              on_round: Callable[[int, DataFrame, float], None] | None = None) -> "BoostModel":
+    """One forest, fitted as in ``fit_forests``. ``on_round(k, measures, seconds)`` gets the
+    ``loss_measures`` of every split after k trees."""
+    def measured(k: int, scored: DataFrame, seconds: float) -> None:
+        on_round(k, scored.groupBy(F.col("_split").alias("split")).agg(*loss_measures(F.col("_y"), F.col("_margins")[0])), seconds)
 
-def route(tree: Tree, values: dict[str, Column]) -> Column:
-    """Node id reached by a row in a (possibly partial) tree."""
-    return _walk(tree, 1, values, lambda nd: F.lit(nd.node))
+    return fit_forests(rows, features, label, id_col, [params], split, measured if on_round else None, checkpoint_every)[0]
 
 
-def leaf_value(tree: Tree, values: dict[str, Column]) -> Column:
-    return _walk(tree, 1, values, lambda nd: F.lit(float(nd.leaf_value)))
+# ---------------------------------------------------------------------------
+# Scoring.
 
 
 def forest_margins(trees: Sequence[Tree], learning_rate: float, values: dict[str, Column]) -> Column:
     """Array of margins after 0, 1, ... trees: learning_rate x the running sum of the
     leaf values reached."""
-    place = {f: i for i, f in enumerate(values)}
-    forest = []
-    for tree in trees:
-        nodes = sorted(tree)
-        at = {n: i for i, n in enumerate(nodes)}
-        found = [tree[n] for n in nodes]
-        # A leaf leads to itself, so every row can take as many steps as the tree is deep.
-        forest.append((
-            max(nodes).bit_length() - 1,
-            np.array([0 if x.is_leaf else place[x.feature] for x in found]),
-            np.array([0.0 if x.is_leaf else x.threshold for x in found]),
-            np.array([[at[x.node]] * 2 if x.is_leaf else [at[2 * x.node + 1], at[2 * x.node]] for x in found]),
-            np.array([x.leaf_value if x.is_leaf else 0.0 for x in found])))
+    forest = [route(tree, list(values)) for tree in trees]
 
     @F.pandas_udf("array<double>")
     def margins(x: pd.DataFrame) -> pd.Series:
         cells = x.to_numpy("float64", na_value=np.nan)
-        rows = np.arange(len(cells))
         out = np.zeros((len(cells), len(forest) + 1))
-        for k, (depth, feature, threshold, child, leaf) in enumerate(forest):
-            node = np.zeros(len(cells), int)
-            for _ in range(depth):
-                left = cells[rows, feature[node]] <= threshold[node]  # false for NULL and NaN
-                node = child[node, left.astype(int)]
-            out[:, k + 1] = out[:, k] + leaf[node]
+        for k, tree in enumerate(forest):
+            out[:, k + 1] = out[:, k] + tree.leaf[tree.reached(cells)]
         return pd.Series(list(learning_rate * out))
 
     return margins(F.struct(*[v.cast("double").alias(f) for f, v in values.items()]))
@@ -136,133 +299,6 @@ def sigmoid(margin: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
-# ---------------------------------------------------------------------------
-# Split search.
-
-
-def level_statistics(rows: DataFrame, features: Sequence[str], node: Column) -> DataFrame:
-    """(node, feature, x, g, h, n) summed over rows, x NULL kept as its own group."""
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(f).alias("feature"),
-                 F.when(~F.isnan(col(f).cast("double")), col(f).cast("double")).alias("x"))
-        for f in features])).alias("_kv")
-    long = rows.select(node.alias("node"), "g", "h", stacked).select(
-        "node", "g", "h", "_kv.feature", "_kv.x")
-    return long.groupBy("node", "feature", "x").agg(
-        F.sum("g").alias("g"), F.sum("h").alias("h"), F.count("*").alias("n"))
-
-
-def weighted_candidates(stats: DataFrame, quantiles: int) -> DataFrame:
-    """Candidate thresholds per (node, feature) at equal steps of weight.
-
-    With W the weight of the non-NULL values and step = W / (quantiles + 1), a
-    distinct value is a candidate when the running weight at it first exceeds
-    some j * step + 1e-5 (j = 1..quantiles). A feature with at most
-    ``quantiles`` distinct values offers all of them. Adds running sums (cg, ch,
-    cn) and node totals (node_g, node_w, node_n, NULLs included)."""
-    w_nf = Window.partitionBy("node", "feature")
-    w_run = w_nf.orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    present_ = stats.filter(F.col("x").isNotNull())
-    node_totals = stats.groupBy("node", "feature").agg(
-        F.sum("g").alias("node_g"), F.sum("h").alias("node_w"), F.sum("n").alias("node_n"))
-    node_totals = node_totals.groupBy("node").agg(
-        F.first("node_g").alias("node_g"), F.first("node_w").alias("node_w"),
-        F.first("node_n").alias("node_n"))
-    run = present_.select(
-        "node", "feature", "x", "g", "h", "n",
-        F.sum("g").over(w_run).alias("cg"), F.sum("h").over(w_run).alias("ch"),
-        F.sum("n").over(w_run).alias("cn"),
-        F.sum("h").over(w_nf).alias("wf"), F.count("*").over(w_nf).alias("distinct"))
-    step = F.col("wf") / F.lit(quantiles + 1)
-
-    def crossed(c: Column) -> Column:
-        # number of j in 1..q with j * step + 1e-5 < c
-        k = F.ceil((c - F.lit(1e-5)) / step) - 1
-        return F.least(F.greatest(k, F.lit(0)), F.lit(quantiles))
-
-    prev = F.col("ch") - F.col("h")
-    is_cand = (F.col("distinct") <= quantiles) | (crossed(F.col("ch")) > crossed(prev))
-    return run.filter(is_cand).join(node_totals, "node")
-
-
-def split_gains(cands: DataFrame, reg_lambda: float) -> DataFrame:
-    """Gain of each candidate; candidates leaving a side empty are dropped."""
-    gl, hl = F.col("cg"), F.col("ch")
-    gr, hr = F.col("node_g") - gl, F.col("node_w") - hl
-    gain = (similarity(gl, hl, reg_lambda) + similarity(gr, hr, reg_lambda)
-            - similarity(F.col("node_g"), F.col("node_w"), reg_lambda))
-    return cands.filter((F.col("cn") > 0) & (F.col("node_n") - F.col("cn") > 0)).withColumn(
-        "gain", gain)
-
-
-def best_splits(gains: DataFrame, features: Sequence[str], gamma: float) -> DataFrame:
-    """The best candidate per node among gains > gamma; ties go to the lower
-    threshold, then to the earlier feature. Gains are compared after rounding to
-    nine decimals so that sums in a different order do not flip ties."""
-    pos = F.create_map(*[x for i, f in enumerate(features) for x in (F.lit(f), F.lit(i))])
-    rounded = F.round(F.col("gain"), 9)
-    w = Window.partitionBy("node").orderBy(rounded.desc(), F.col("x").asc(), pos[F.col("feature")])
-    return (gains.filter(F.col("gain") > F.lit(float(gamma)))
-            .withColumn("_rk", F.row_number().over(w)).filter("_rk = 1").drop("_rk"))
-
-
-def grow_tree(rows: DataFrame, features: Sequence[str], params: BoostParams,
-              max_depth: int | None = None) -> Tree:
-    """Grows one tree breadth-first on rows carrying gradient ``g`` and weight ``h``."""
-    depth_limit = params.tree_height if max_depth is None else max_depth
-    values = {f: col(f).cast("double") for f in features}
-    tree: Tree = {}
-    open_nodes = [1]
-    depth = 0
-    lam = params.reg_lambda
-    while open_nodes:
-        node_col = route(tree, values) if tree else F.lit(1)
-        level = rows.withColumn("_node", node_col).filter(F.col("_node").isin(open_nodes))
-        stats = level_statistics(level, features, F.col("_node"))
-        totals = stats.groupBy("node").agg(
-            (F.sum("g") / F.lit(len(features))).alias("node_g"),
-            (F.sum("h") / F.lit(len(features))).alias("node_w"))
-        found = {}
-        if depth < depth_limit:
-            cands = weighted_candidates(stats, params.quantiles)
-            best = best_splits(split_gains(cands, lam), features, params.gamma)
-            best = best.filter(F.col("node_w") > F.lit(float(params.cover))).select(
-                "node", "feature", "x", "gain")
-            level_rows = totals.join(best, "node", "left").collect()
-            found = {r["node"]: r for r in level_rows if r["feature"] is not None}
-        else:
-            level_rows = totals.collect()
-        sums = {r["node"]: (r["node_g"], r["node_w"]) for r in level_rows}
-        nxt = []
-        for n in open_nodes:
-            if n not in sums:
-                continue
-            G, W = sums[n]
-            if n in found:
-                b = found[n]
-                tree[n] = Node(n, W, b["feature"], float(b["x"]), float(b["gain"]))
-                nxt += [2 * n, 2 * n + 1]
-            else:
-                tree[n] = Node(n, W, leaf_value=G / (W + lam + 1e-5))
-        # Children of a split are temporary leaves until the next level decides.
-        for n in nxt:
-            tree[n] = Node(n, 0.0, leaf_value=0.0)
-        open_nodes = nxt
-        depth += 1
-    return tree
-
-
-def round_features(features: Sequence[str], params: BoostParams, rnd: int) -> list[str]:
-    """int(m * feature_ratio) features drawn without replacement by a seeded hash,
-    returned in input order."""
-    import hashlib
-    k = int(len(features) * params.feature_ratio)
-    ranked = sorted(features, key=lambda f: hashlib.md5(
-        f"{params.seed}:cols:{rnd}:{f}".encode()).hexdigest())
-    chosen = set(ranked[:k])
-    return [f for f in features if f in chosen]
-
-
 @dataclass
 class BoostModel:
     trees: list[Tree]
@@ -308,56 +344,6 @@ def forest_from_nodes(nodes: DataFrame | Sequence[Row], features: Sequence[str])
     return BoostModel(ordered, lr, list(features))
 
 
-def fit_boost(rows: DataFrame, features: Sequence[str], label: str, id_col: str,
-              params: BoostParams = BoostParams(), checkpoint_every: int = 5, split: str | None = None,
-              on_round: Callable[[int, DataFrame, float], None] | None = None) -> BoostModel:
-    """Fits ``params.epoch`` rounds, each on exactly int(sample_ratio * n) rows. The
-    running margin is kept as a column and the table is checkpointed every few rounds,
-    so lineage stays short and a lost executor recomputes at most a few rounds.
-
-    Where ``split`` names a column, only its 'train' rows are fitted; the others carry
-    margins too. ``on_round(k, measures, seconds)`` is called before the first round and
-    after each one with the ``loss_measures`` of every split after k trees."""
-    from foldwise.sources.tables import shared_dir
-    shared_dir(rows.sparkSession)
-    features = list(features)
-    values = {f: col(f).cast("double") for f in features}
-    state = rows.select(col(id_col).alias(id_col), *[col(f) for f in features],
-                        (col(split) if split else F.lit("train")).alias("_split"),
-                        col(label).cast("double").alias("_y"), F.lit(0.0).alias("_margin"))
-    state = state.checkpoint(eager=True)
-    fitted = F.col("_split") == "train"
-    limits = draw_limits(state.filter(fitted), id_col, params.seed, params.sample_ratio, params.epoch)
-    trees: list[Tree] = []
-    seconds: list[float] = []
-    start = time.time()
-
-    def report(k: int) -> None:
-        if on_round is not None:
-            on_round(k, state.groupBy(F.col("_split").alias("split")).agg(*loss_measures(F.col("_y"), F.col("_margin"))),
-                     seconds[-1] if seconds else 0.0)
-
-    report(0)
-    for rnd, limit in enumerate(limits):
-        feats = round_features(features, params, rnd)
-        tree: Tree = {}
-        if feats and limit is not None:
-            p = sigmoid(F.col("_margin"))
-            sample = state.filter(fitted & is_drawn(col(id_col), params.seed, rnd, limit)).select(
-                *[col(f) for f in feats], (F.col("_y") - p).alias("g"), (p * (F.lit(1.0) - p)).alias("h"))
-            sample = sample.persist(StorageLevel.MEMORY_AND_DISK)
-            tree = grow_tree(sample, feats, params)
-            sample.unpersist()
-        if tree:
-            trees.append(tree)
-            state = state.withColumn("_margin", F.col("_margin") + F.lit(params.learning_rate) * leaf_value(tree, values))
-            if len(trees) % checkpoint_every == 0:
-                state = state.checkpoint(eager=True)
-        seconds.append(time.time() - start)
-        report(rnd + 1)
-    return BoostModel(trees, params.learning_rate, features, seconds, params)
-
-
 def loss_measures(y: Column, margin: Column) -> list[Column]:
     """Aggregates ``loss`` (mean log-loss), ``positive_loss`` (summed over label 1) and
     ``accuracy``."""

@@ -6,14 +6,16 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import col, hash32
+from foldwise.functions.columns import col, hash32, nan_to_null, to_long
 from foldwise.operators import boosting as bst
 from foldwise.operators.metrics import confusion_metrics
 from foldwise.operators.ordered import running_sum
 from foldwise.operators.sampling import draw_limits, is_drawn
+from foldwise.operators.split_search import Question, Range, split_candidates
 from foldwise.plans.cleaning import clean_checkpoint
 from foldwise.plans.manifest import CLEAN_FEATURES, distinct_scoring, labelled_rows
 from foldwise.sources import storage
@@ -68,12 +70,27 @@ def _first_round(spark: SparkSession, folder: str) -> DataFrame:
     return clean.withColumns({"g": col(LABEL).cast("double") - F.lit(0.5), "h": F.lit(0.25)})
 
 
+def first_round_sample(clean: DataFrame, features: list[str] = CLEAN_FEATURES) -> DataFrame:
+    """Rows as the split search takes them, each with the probability 0.5 of the first round."""
+    return clean.select(*[col(f).cast("double").alias(f) for f in features], F.lit(1).cast("long").alias("_n"),
+                        F.array(col(LABEL) - F.lit(0.5)).alias("_g"), F.array(F.lit(0.25)).alias("_h"))
+
+
+def root_candidates(spark: SparkSession, folder: str, quantiles: int) -> pd.DataFrame:
+    """Split candidates of all cleaned rows in the first boosting round, with their sums."""
+    clean = clean_checkpoint(spark, folder)
+    ends = clean.agg(F.count("*").alias("n"), *[f(col(c)).alias(f"{c}{i}") for c in CLEAN_FEATURES for i, f in enumerate((F.min, F.max))]).first()
+    questions = {(0, 1, i): Question([Range(ends[f"{c}0"] or 0.0, ends[f"{c}1"] or 0.0, ends["n"])]) for i, c in enumerate(CLEAN_FEATURES)}
+    found = split_candidates(first_round_sample(clean), CLEAN_FEATURES, {0: {1: bst.Node(1, 0.0)}}, questions, [0], [quantiles])
+    return found.assign(name=[CLEAN_FEATURES[i] for i in found.feature])
+
+
 def weighted_quantiles(spark: SparkSession, folder: str, quantiles: int = 5) -> DataFrame:
     """Candidate split points per feature at equal steps of Hessian weight, as in
     the first boosting round at the root."""
-    stats = bst.level_statistics(_first_round(spark, folder), CLEAN_FEATURES, F.lit(1))
-    cands = bst.weighted_candidates(stats, quantiles)
-    return cands.select("feature", F.col("x").alias("threshold"))
+    found = root_candidates(spark, folder, quantiles)
+    rows = [(r.name, float(r.threshold)) for r in found[found.threshold.notna()][["name", "threshold"]].itertuples(index=False)]
+    return spark.createDataFrame(rows, "feature string, threshold double")
 
 
 def approx_weighted_quantiles(spark: SparkSession, folder: str, quantiles: int = 5) -> DataFrame:
@@ -81,7 +98,8 @@ def approx_weighted_quantiles(spark: SparkSession, folder: str, quantiles: int =
     (feature, value), and the running weight is a distributed running sum over
     (feature, value) order, so no single task sorts a feature's values."""
     rows = _first_round(spark, folder)
-    stats = bst.level_statistics(rows, CLEAN_FEATURES, F.lit(1)).filter(F.col("x").isNotNull())
+    stats = (to_long(rows, ["h"], CLEAN_FEATURES, name="feature", value="x").withColumn("x", nan_to_null(F.col("x")))
+             .filter(F.col("x").isNotNull()).groupBy("feature", "x").agg(F.sum("h").alias("h")))
     ranked = running_sum(stats, ["feature", "x"], "h", "_run")
     per = stats.groupBy("feature").agg(F.sum("h").alias("wf"), F.count("*").alias("distinct"))
     before = ranked.join(ranked.groupBy("feature").agg(F.min(F.col("_run") - F.col("h"))
@@ -100,13 +118,10 @@ def approx_weighted_quantiles(spark: SparkSession, folder: str, quantiles: int =
 
 def best_split(spark: SparkSession, folder: str, params: bst.BoostParams = DEFAULTS) -> DataFrame:
     """Gain of every first-round candidate at the root and the best one."""
-    stats = bst.level_statistics(_first_round(spark, folder), CLEAN_FEATURES, F.lit(1))
-    gains = bst.split_gains(bst.weighted_candidates(stats, params.quantiles), params.reg_lambda)
-    best = bst.best_splits(gains, CLEAN_FEATURES, params.gamma).select(
-        "feature", "x", F.lit(True).alias("best"))
-    return gains.join(best, ["feature", "x"], "left").select(
-        "feature", F.col("x").alias("threshold"), "gain",
-        F.coalesce("best", F.lit(False)).alias("best"))
+    gains = bst.with_gains(root_candidates(spark, folder, params.quantiles), params.reg_lambda)
+    best = bst.best_splits(gains, params.gamma).index
+    rows = [(r.name, float(r.threshold), float(r.gain), i in best) for i, r in zip(gains.index, gains[["name", "threshold", "gain"]].itertuples(index=False))]
+    return spark.createDataFrame(rows, "feature string, threshold double, gain double, best boolean")
 
 
 def leaf_stats(spark: SparkSession, folder: str, feature: str = "sex_code",
@@ -132,11 +147,9 @@ def tree_nodes(spark: SparkSession, tree: bst.Tree) -> DataFrame:
 
 def fit_tree(spark: SparkSession, folder: str, depth: int = 3) -> DataFrame:
     """One tree on first-round gradients of all cleaned rows and all features."""
-    params = bst.BoostParams(tree_height=depth, feature_ratio=1.0, sample_ratio=1.0)
-    rows = _first_round(spark, folder).select(*CLEAN_FEATURES, "g", "h").persist()
-    tree = bst.grow_tree(rows, CLEAN_FEATURES, params)
-    rows.unpersist()
-    return tree_nodes(spark, tree)
+    params = bst.BoostParams(epoch=1, tree_height=depth, feature_ratio=1.0, sample_ratio=1.0)
+    model = bst.fit_boost(clean_checkpoint(spark, folder), CLEAN_FEATURES, LABEL, "passenger_id", params)
+    return tree_nodes(spark, model.trees[0] if model.trees else {})
 
 
 def split_clean(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,6 +81,21 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+class StoredTable:
+    """Rows written once to a new folder of their own under the shared folder. Lineage ends
+    there, and a lost executor takes none of it along."""
+
+    def __init__(self, df: DataFrame, label: str):
+        self._spark, self._path = df.sparkSession, scratch_path(df.sparkSession, label)
+        df.write.parquet(self._path)
+        self.rows = self._spark.read.schema(df.schema).parquet(self._path)
+
+    def remove(self) -> None:
+        """Deletes the folder that this object made. Nothing may read its rows any more."""
+        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -101,5 +116,3 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
-
-

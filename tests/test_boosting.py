@@ -1,10 +1,14 @@
 import math
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from foldwise.operators import boosting as bst
 from foldwise.operators.metrics import confusion_metrics
+from foldwise.operators.split_search import Question, Range, split_candidates
+from foldwise.operators.trees import as_lists
 from foldwise.plans.modeling import split_rows
 
 
@@ -98,12 +102,79 @@ def test_exact_split_sizes(spark):
     assert counts == {"train": 712, "validation": 89, "test": 90}
 
 
-def test_weighted_candidates_take_all_values_when_few(spark):
-    df = spark.createDataFrame([(1.0, 0.1, 0.25), (2.0, -0.2, 0.25), (2.0, 0.3, 0.25)],
-                               "x double, g double, h double")
-    stats = bst.level_statistics(df, ["x"], F.lit(1))
-    got = sorted(r.x for r in bst.weighted_candidates(stats, 5).collect())
-    assert got == [1.0, 2.0]
+def _sample(rows):
+    """Rows (x, residual, weight) of one feature as the split search takes them."""
+    x, g, h = (list(c) for c in zip(*rows))
+    return pa.table({"x": pa.array(x, pa.float64(), from_pandas=True), "_n": pa.array([1] * len(x), pa.int64()),
+                     "_g": pa.array([[v] for v in g], pa.list_(pa.float64())), "_h": pa.array([[v] for v in h], pa.list_(pa.float64()))})
+
+
+def _root_thresholds(rows, low, high, quantiles=5):
+    size = len(rows) if isinstance(rows, pa.Table) else rows.count()
+    found = split_candidates(rows, ["x"], {0: {1: bst.Node(1, 0.0)}}, {(0, 1, 0): Question([Range(low, high, size)])}, [0], [quantiles])
+    return found[found.threshold.notna()].sort_values("threshold")
+
+
+def test_weighted_candidates_take_all_values_when_few():
+    found = _root_thresholds(_sample([(1.0, 0.1, 0.25), (2.0, -0.2, 0.25), (2.0, 0.3, 0.25)]), 1.0, 2.0)
+    assert found.threshold.tolist() == [1.0, 2.0]
+
+
+def _by_sorting(x, g, h, quantiles):
+    """Candidates and the sums up to them, from running sums over all sorted values."""
+    order = np.argsort(x)
+    x, g, h = x[order], g[order], h[order]
+    last = np.append(x[1:] != x[:-1], True)
+    weight, step = np.cumsum(h), h.sum() / (quantiles + 1)
+    places = sorted({int(np.flatnonzero(last & (weight > j * step + 1e-5))[0]) for j in range(1, quantiles + 1)})
+    return [x[i] for i in places], [g[:i + 1].sum() for i in places]
+
+
+@pytest.mark.parametrize("shape", ["even", "one far value", "many equal", "many scales"])
+def test_candidates_of_a_continuous_column_equal_sorting(spark, shape):
+    random = np.random.default_rng(5)
+    x = random.random(30_000)
+    if shape == "one far value":
+        x[0] = 1e300
+    if shape == "many equal":
+        x[:20_000] = 0.5
+    if shape == "many scales":
+        x = np.exp(1000 * (x - 0.5)) * random.choice([-1, 1], len(x))
+    g, h = random.random(len(x)) - 0.5, random.random(len(x)) / 4
+    table = _sample(zip(np.append(x, [np.nan] * 50), np.append(g, [0.5] * 50), np.append(h, [0.25] * 50)))
+    want, sums = _by_sorting(x, g, h, 13)
+    for rows in (table, spark.createDataFrame(table).repartition(5)):
+        found = _root_thresholds(rows, x.min(), x.max(), 13)
+        assert found.threshold.tolist() == want
+        assert found.left_g.tolist() == pytest.approx(sums)
+        assert set(found.node_n) == {30_050}
+
+
+def test_trees_do_not_depend_on_where_they_are_grown(spark):
+    random = np.random.default_rng(6)
+    a, b = random.random(6000).round(3), random.integers(0, 4, 6000).astype(float)
+    p = random.random((6000, 2))
+    y = (a + b / 4 + random.random(6000) > 1).astype(float)[:, None]
+    table = pa.table({"a": a, "b": b, "_n": np.ones(6000, np.int64), "_g": as_lists(y - p), "_h": as_lists(p * (1 - p))})
+    params = [bst.BoostParams(tree_height=4), bst.BoostParams(tree_height=2, quantiles=13, reg_lambda=0.0, cover=150.0)]
+    here, there = (bst.grow_trees(rows, ["a", "b"], [0, 1], params, 6000, [(0.0, 1.0), (0.0, 3.0)])
+                   for rows in (table, spark.createDataFrame(table).repartition(4)))
+    assert len(here[0]) > 15 and len(here[1]) >= 3
+    for trial in (0, 1):
+        assert {n: (x.feature, x.threshold) for n, x in here[trial].items()} == {n: (x.feature, x.threshold) for n, x in there[trial].items()}
+        assert [x.leaf_value for _, x in sorted(here[trial].items())] == pytest.approx([x.leaf_value for _, x in sorted(there[trial].items())])
+
+
+def test_forest_with_missing_cells_scores_as_routed_by_hand(spark):
+    """Every row passes an inner node without feature or threshold to the right; a missing
+    leaf value adds nothing; an inner node is known by its children."""
+    nodes = spark.createDataFrame(
+        [(0, 1, None, 2.0, 4.0, None), (0, 2, None, None, 1.0, 8.0), (0, 3, "x", None, 3.0, None), (0, 6, None, None, 1.0, 16.0), (0, 7, None, None, 2.0, 1.0),
+         (1, 1, "x", 5.0, 4.0, None), (1, 2, None, None, 1.0, None), (1, 3, None, None, 1.0, 2.0)],
+        "tree int, node int, feature string, threshold double, cover double, leaf_value double").withColumn("gain", F.lit(None).cast("double")).withColumn("learning_rate", F.lit(0.5))
+    model = bst.forest_from_nodes(nodes, ["x"])
+    rows = spark.createDataFrame([(1, 1.0), (2, 9.0), (3, None)], "id int, x double")
+    assert {r.id: r.margin for r in model.predict(rows).collect()} == {1: 0.5, 2: 1.5, 3: 1.5}
 
 
 def test_resumed_search_repeats_no_trial(spark, tmp_path):
