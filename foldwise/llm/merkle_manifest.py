@@ -118,7 +118,7 @@ def merkle_proofs(leaves: DataFrame) -> DataFrame:
     of their own. Other columns are ignored.
     """
     spark = leaves.sparkSession
-    placed = numbered(leaves.select("id", "source", "leaf", "now"), ["source"], ["id", "leaf"], "leaves")
+    placed = numbered(stored(leaves.select("id", "source", "leaf", "now"), "digests"), ["source"], ["id", "leaf"], "leaves")
     runs = placed.groupBy("source", F.floor(F.col("nth") / WIDTH).alias("nth")).agg(
         F.array_sort(F.collect_list(F.struct("nth", "id", "leaf", "now"))).alias("members"), F.first("total").alias("size"))
     runs = runs.withColumn("run", F.array_join("members.leaf", ""))
