@@ -12,8 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from foldwise.functions.columns import col, nan_to_null, present
+from foldwise.functions.columns import col, nan_to_null, present, to_long
 from foldwise.operators.ordered import forward_fill
 
 
@@ -73,13 +74,17 @@ def fit_equal_width(df: DataFrame, column: str, bins: int = 5) -> BinEdges | Non
 
 def fit_mode(df: DataFrame, column: str):
     """Most frequent non-NULL value, the lowest on ties."""
-    return df.agg(F.mode(col(column), deterministic=True).alias("m")).first()["m"]
+    return fit_modes(df, [column])[column]
 
 
 def fit_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, object]:
-    """``fit_mode`` for several columns in one pass."""
-    row = df.agg(*[F.mode(col(c), deterministic=True).alias(c) for c in columns]).first()
-    return {c: row[c] for c in columns}
+    """``fit_mode`` for several numeric columns in one pass, from counts per value: no task
+    holds a column's values."""
+    counts = to_long(df, [], columns).where("value IS NOT NULL").groupBy("column", "value").agg(F.count("*").alias("n"))
+    top = {r["column"]: r["value"] for r in counts.groupBy("column").agg(
+        F.min_by("value", F.struct(-F.col("n"), "value")).alias("value")).collect()}
+    whole = {c for c in columns if isinstance(df.schema[c].dataType, T.IntegralType)}
+    return {c: int(top[c]) if c in whole and c in top else top.get(c) for c in columns}
 
 
 def fit_mean(df: DataFrame, column: str) -> float | None:

@@ -5,9 +5,9 @@ Scale design. A key may hold a third of all rows, so rows are never gathered
 per key. The input is first reduced to ``(key, column, value, count)`` (a
 map-side combined aggregation whose shuffle is spread by value, not by key).
 Every statistic is then computed from that much smaller table: moments about
-the group mean in two passes (numerically stable), exact percentiles with the
-frequency form of ``percentile``, and distinct counts as row counts. Per-group
-work is bounded by the number of distinct values, not rows.
+the group mean in two passes (numerically stable), exact percentiles by selection
+from values sorted over all tasks, and distinct counts as row counts. No task holds
+a group's rows or values.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import EPS, col, nan_to_null
+from foldwise.operators.percentiles import group_percentiles
 
 NUM_STATS = ("mean", "var", "max", "min", "skew", "median")
 CAT_STATS = ("mean", "var", "max", "min", "median", "count", "nunique")
@@ -62,8 +63,10 @@ def _skew(n: Column, m2: Column, m3: Column, lo: Column, hi: Column) -> Column:
             .otherwise(corrected))
 
 
-def stats_long(counts: DataFrame, keys: Sequence[str], stats: Sequence[str]) -> DataFrame:
-    """Statistics per (keys..., column) from ``value_counts`` output."""
+def stats_long(counts: DataFrame, keys: Sequence[str], stats: Sequence[str], few_values: bool = False) -> DataFrame:
+    """Statistics per (keys..., column) from ``value_counts`` output. With ``few_values``, for
+    columns of a known small range such as a label, a group's values are sorted where they
+    are; otherwise they may span many tasks."""
     k = [col(c) for c in keys] + [F.col("column")]
     present_ = counts.filter(F.col("value").isNotNull())
     first = present_.groupBy(*k).agg(
@@ -80,9 +83,11 @@ def stats_long(counts: DataFrame, keys: Sequence[str], stats: Sequence[str]) ->
         out = out.join(second, [*keys, "column"], "left")
     pct = [p for s, p in (("q1", 0.25), ("median", 0.5), ("q2", 0.75)) if s in stats]
     if pct:
-        third = present_.groupBy(*k).agg(
-            F.percentile(F.col("value"), F.array(*[F.lit(p) for p in pct]), F.col("n"))
-            .alias("_pct"))
+        if few_values:
+            third = present_.groupBy(*k).agg(
+                F.percentile(F.col("value"), F.array(*[F.lit(p) for p in pct]), F.col("n")).alias("_pct"))
+        else:
+            third = group_percentiles(present_, [*keys, "column"], pct).withColumnRenamed("percentiles", "_pct")
         out = out.join(third, [*keys, "column"], "left")
     cnt = F.col("_cnt").cast("double")
     cols = {}

@@ -106,16 +106,17 @@ def mutual_info_discrete(df: DataFrame, features: Sequence[str], label: str) ->
     """(feature, mi): plug-in mutual information in nats, each distinct value (NULL
     included) a category."""
     long = _long(df, features, label).filter(F.col("y").isNotNull())
-    joint = long.groupBy("feature", "x", "y").agg(F.count("*").alias("n_xy"))
-    wf = Window.partitionBy("feature")
-    wx = Window.partitionBy("feature", "x")
-    wy = Window.partitionBy("feature", "y")
-    n = F.sum("n_xy").over(wf)
-    term = (F.col("n_xy") / n) * F.log(F.col("n_xy") * n /
-                                       (F.sum("n_xy").over(wx) * F.sum("n_xy").over(wy)))
-    out = joint.select("feature", term.alias("t")).groupBy("feature").agg(
-        F.greatest(F.sum("t"), F.lit(0.0)).alias("mi"))
-    return _ordered(out, features)
+    def entropy_part(by: list[str]) -> DataFrame:
+        """Sum of n ln n over the groups of each feature, which adds up task by task."""
+        counts = joint.groupBy("feature", *by).agg(F.sum("n").alias("n"))
+        return counts.groupBy("feature").agg(F.sum(F.col("n") * F.log("n")).alias("_".join(["s", *by])), F.sum("n").alias("n"))
+
+    joint = long.groupBy("feature", "x", "y").agg(F.count("*").alias("n"))
+    out = entropy_part(["x", "y"])
+    for by in (["x"], ["y"]):
+        out = out.join(entropy_part(by).drop("n"), "feature")
+    mi = (F.col("s_x_y") - F.col("s_x") - F.col("s_y")) / F.col("n") + F.log("n")
+    return _ordered(out.select("feature", F.greatest(mi, F.lit(0.0)).alias("mi")), features)
 
 
 def mutual_info_knn(df: DataFrame, feature: str, label: str, id_col: str, k: int = 3,

@@ -1,8 +1,11 @@
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 
-from foldwise.operators.group_stats import GroupStatsSpec, fit_group_stats, group_lookup
+from foldwise.operators.group_stats import GroupStatsSpec, fit_group_stats, group_lookup, value_counts
+from foldwise.operators.percentiles import group_percentiles
 
 
 def _lookup(spark, values, stats, quartiles=True, numeric=True):
@@ -51,3 +54,15 @@ def test_nulls_skipped_and_null_keys_have_no_group(spark):
     attached = model.transform(df).filter("k is null").first()
     assert attached.x_k_mean is None
     assert not math.isnan(rows[1].x_k_mean)
+
+
+def test_percentiles_equal_sorted_values_with_one_group_holding_most_rows(spark):
+    random = np.random.default_rng(2)
+    key = np.where(random.random(40_000) < 0.9, 0, random.integers(1, 40, 40_000))
+    rows = pd.DataFrame({"k": key, "x": np.where(random.random(40_000) < 0.2, 7.25, random.normal(size=40_000) * 1000)})
+    counts = value_counts(spark.createDataFrame(rows).repartition(6), ["k"], ["x"])
+    shares = [0.0, 0.25, 0.5, 0.99, 1.0]
+    found = {r.k: r.percentiles for r in group_percentiles(counts, ["k", "column"], shares).collect()}
+    assert set(found) == set(key)
+    for k, values in rows.groupby("k").x:
+        assert found[k] == pytest.approx(np.quantile(values, shares).tolist(), rel=1e-12)
