@@ -142,7 +142,8 @@ def extension_columns(column: str, keys: Sequence[str], key_value: Column | None
 
 @dataclass
 class GroupStatsSpec:
-    """Which statistics to compute for which columns under which key."""
+    """Which statistics to compute for which columns under which key. The extension compares
+    with the key's value, or with ``own_value`` each row's own value of the column."""
 
     keys: list[str]
     numeric: list[str] = field(default_factory=list)
@@ -151,6 +152,7 @@ class GroupStatsSpec:
     cat_stats: Sequence[str] = CAT_STATS
     quartiles: bool = True
     extension: bool = False
+    own_value: bool = False
     keep_types: bool = True
 
     def stats_for(self, column: str) -> list[str]:
@@ -204,7 +206,8 @@ def with_extension(lookup: DataFrame, spec: GroupStatsSpec, key_value: Column |
     cols = []
     for c in spec.numeric + spec.categorical:
         base = {s: col(stat_name(c, spec.keys, s)) for s in EXTENSION_BASE}
-        for name, expr in extension_columns(c, spec.keys, key_value, base).items():
+        value = nan_to_null(col(c).cast("double")) if spec.own_value else key_value
+        for name, expr in extension_columns(c, spec.keys, value, base).items():
             cols.append(expr.alias(name))
     return cols
 
@@ -234,7 +237,7 @@ class GroupStatsModel:
     def feature_names(self) -> list[str]:
         names = self.spec.output_names()
         if self.spec.extension:
-            key_value = col(self.spec.keys[0]) if len(self.spec.keys) == 1 else None
+            key_value = col(self.spec.keys[0]) if len(self.spec.keys) == 1 or self.spec.own_value else None
             for c in self.spec.numeric + self.spec.categorical:
                 base = {s: F.lit(0.0) for s in EXTENSION_BASE}
                 names += [n for n in extension_columns(c, self.spec.keys, key_value, base)

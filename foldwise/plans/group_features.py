@@ -57,6 +57,18 @@ def group_stats_extension(spark: SparkSession, folder: str) -> DataFrame:
                          *with_extension(lookup, spec, col("pclass")))
 
 
+def group_stats_own_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Each passenger's own fare against the fares of its ticket class, by ratio, difference
+    and z-score, for every labelled and new passenger row."""
+    train = passengers(spark, folder)
+    model = fit_group_stats(train, GroupStatsSpec(keys=["pclass"], numeric=["fare"], extension=True, own_value=True))
+    rows = (train.select(F.lit("train").alias("source"), "passenger_id", "pclass", "fare")
+            .unionByName(new_passengers(spark, folder).select(F.lit("new").alias("source"), "passenger_id", "pclass", "fare")))
+    return model.transform(rows).select(
+        "source", "passenger_id", "pclass", "fare_dive1_fare_pclass_mean", "fare_dive2_fare_pclass_median",
+        "fare_minus1_fare_pclass_mean", "fare_minus2_fare_pclass_median", "fare_norm_pclass")
+
+
 def group_stats_fit_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Per-class fare statistics fitted on labelled passengers and attached, under
     the same names, to every labelled and new passenger row."""

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldwise.operators.cleaning import equal_width_edges, fit_equal_width, fit_mode
-from foldwise.operators.encoding import (align_columns, cross_text, fit_one_hot, fit_ordinal,
+from foldwise.operators.encoding import (OneHotModel, align_columns, cross_text, fit_one_hot, fit_ordinal, fit_vocabulary,
                                          pair_polynomial)
 from foldwise.plans.manifest import latest_records
 
@@ -41,6 +41,24 @@ def test_ordinal_unseen_is_null(spark):
     assert [r.x_code for r in model.transform(new).collect()] == [2, None]
 
 
+@pytest.mark.parametrize("text", [False, True])
+def test_fifty_thousand_categories_encode(spark, text):
+    values = spark.range(50_000).select((F.concat(F.lit("é"), F.hex("id")) if text else F.col("id") * 3).alias("x"))
+    rows = values.union(values.limit(100)).repartition(5)
+    model = fit_ordinal(rows, ["x"])
+    want = {v: i for i, v in enumerate(sorted(r.x for r in values.collect()))}
+    assert {r.x: r.x_code for r in model.transform(rows).collect()} == want
+    unseen = spark.createDataFrame([("never",), (None,)] if text else [(1,), (None,)], f"x {values.dtypes[0][1]}")
+    assert [r.x_code for r in model.transform(unseen).collect()] == [None, None]
+
+
+def test_one_hot_of_a_large_vocabulary(spark):
+    rows = spark.range(300).select("id", (F.col("id") % 150).alias("k"))
+    model = OneHotModel(fit_vocabulary(rows, ["k"], small=100))
+    found = model.transform_long(rows, ["id"], positions=True).where("value = 1").collect()
+    assert sorted((r.id, r.position, r.indicator) for r in found) == [(i, i % 150, f"k_{i % 150}") for i in range(300)]
+
+
 def test_one_hot_binary_and_unseen(spark):
     train = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3)], "s string, k int")
     model = fit_one_hot(train, ["s", "k"])
