@@ -308,7 +308,8 @@ class BoostModel:
     params: BoostParams | None = None
 
     def margin(self, values: dict[str, Column] | None = None) -> Column:
-        return forest_margin(self.trees, self.learning_rate, values or {f: col(f) for f in self.features})
+        used = {node.feature for tree in self.trees for node in tree.values()}
+        return forest_margin(self.trees, self.learning_rate, values or {f: col(f) for f in self.features if f in used} or {"none": F.lit(0.0)})
 
     def predict(self, df: DataFrame, values: dict[str, Column] | None = None) -> DataFrame:
         m = self.margin(values)

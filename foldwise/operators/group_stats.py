@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.columns import EPS, col, nan_to_null
 from foldwise.operators.percentiles import group_percentiles
+from foldwise.sources.tables import StoredTable
 
 NUM_STATS = ("mean", "var", "max", "min", "skew", "median")
 CAT_STATS = ("mean", "var", "max", "min", "median", "count", "nunique")
@@ -246,11 +247,9 @@ class GroupStatsModel:
 
 
 def fit_group_stats(df: DataFrame, spec: GroupStatsSpec) -> GroupStatsModel:
-    """Computes the lookup now and checkpoints it: it has one row per key value,
+    """Computes the lookup now and stores it: it has one row per key value,
     and later plans read it instead of repeating the aggregation."""
-    from foldwise.sources.tables import shared_dir
-    shared_dir(df.sparkSession)
-    return GroupStatsModel(spec, group_lookup(df, spec).checkpoint(eager=True))
+    return GroupStatsModel(spec, StoredTable(group_lookup(df, spec), "group-statistics").rows)
 
 
 def transfer_by_key(train: DataFrame, rows: DataFrame, keys: Sequence[str],

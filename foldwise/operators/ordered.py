@@ -14,12 +14,13 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import StorageLevel, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foldwise.functions.columns import col
+from foldwise.sources.tables import StoredTable
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -57,8 +58,7 @@ def running_sum(df: DataFrame, order: Sequence[str], weight: str | None = None,
                 carry = float(local[-1])
             yield _with_columns(batch, _part=pa.array(np.full(len(local), part, np.int32)), _local=pa.array(local))
 
-    local = _sorted_parts(df, order, partitions).mapInArrow(scan, schema)
-    local = local.persist(StorageLevel.MEMORY_AND_DISK)
+    local = StoredTable(_sorted_parts(df, order, partitions).mapInArrow(scan, schema), "ordered").rows
     totals = local.groupBy("_part").agg(F.max("_local").alias("_total"))
     offsets = totals.select(
         "_part",
@@ -96,8 +96,7 @@ def forward_fill(df: DataFrame, value: str, order: Sequence[str], out: str,
                                 _seq=pa.array(np.arange(seq, seq + n)), _local=filled)
             seq += n
 
-    local = _sorted_parts(df, order, partitions).mapInArrow(scan, schema)
-    local = local.persist(StorageLevel.MEMORY_AND_DISK)
+    local = StoredTable(_sorted_parts(df, order, partitions).mapInArrow(scan, schema), "ordered").rows
     known = local.filter(col(value).isNotNull())
     per_part = known.groupBy("_part").agg(
         F.max_by(col(value), F.col("_seq")).alias("_last"),

@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import col, nan_to_null, valid_age
 from foldwise.operators.cleaning import (BinEdges, donor_fill, fit_equal_width, fit_modes,
                                          hot_deck_fill, recode)
-from foldwise.sources.tables import read_table
+from foldwise.sources.tables import StoredTable, read_table
 
 # Integer codes of the two recoded categorical columns (exact, case-sensitive).
 SEX_CODES = {"female": 0, "male": 1}
@@ -120,9 +119,10 @@ def fit_clean(passengers: DataFrame) -> tuple[DataFrame, CleanModel]:
     Recode sex and port, cut valid ages into five right-closed equal-width bins,
     fill missing bins by hot-deck in passenger_id order, then fill any other
     missing value with the column's most frequent value (lowest on ties)."""
-    rows = recode_categories(labelled_rows(passengers)).withColumn(
-        "_age", valid_age(col("age"))).withColumn("fare", nan_to_null(col("fare")))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = recode_categories(labelled_rows(passengers)).select(
+        "passenger_id", "survived", "pclass", "sex_code", "sibsp", "parch", "embarked_code",
+        nan_to_null(col("fare")).alias("fare"), valid_age(col("age")).alias("_age"))
+    rows = StoredTable(rows, "latest-records").rows
     edges = fit_equal_width(rows, "_age", 5)
     rows = rows.withColumn("age_bin", edges.code(F.col("_age")) if edges
                            else F.lit(None).cast("int"))

@@ -168,8 +168,8 @@ def boost_fit(spark: SparkSession, folder: str, params: bst.BoostParams = DEFAUL
     return spark.read.parquet(path).drop("learning_rate")
 
 
-def fit_recorded(data: DataFrame, forest_path: str, curve_path: str,
-                 params: bst.BoostParams = DEFAULTS) -> bst.BoostModel:
+def fit_recorded(data: DataFrame, forest_path: str, curve_path: str, params: bst.BoostParams = DEFAULTS,
+                 features: list[str] = CLEAN_FEATURES) -> bst.BoostModel:
     """Fits the 'train' rows of ``data`` and saves the forest. While it fits, each round
     appends its loss and accuracy on training and validation rows, with the seconds
     since the fit began, to the table at ``curve_path`` and to the log."""
@@ -181,7 +181,7 @@ def fit_recorded(data: DataFrame, forest_path: str, curve_path: str,
         for row in rows:
             LOG.info("round %d, %s rows: loss %.5f, positive loss %.3f, accuracy %.4f, %.1f s", *row)
 
-    model = bst.fit_boost(data.filter("split IN ('train', 'validation')"), CLEAN_FEATURES, LABEL, "passenger_id",
+    model = bst.fit_boost(data.filter("split IN ('train', 'validation')"), features, LABEL, "passenger_id",
                           params, split="split", on_round=record)
     model.save(spark, forest_path)
     return model
@@ -240,15 +240,20 @@ def boost_predict(spark: SparkSession, folder: str) -> DataFrame:
         "model_id", "passenger_id", "margin", "probability", "survived")
 
 
+def write_predictions(rows: DataFrame, path: str) -> None:
+    """Headed CSV files passenger_id,survived, one per task."""
+    rows.write.mode("overwrite").option("header", "true").csv(path)
+
+
 def score_passengers(spark: SparkSession, folder: str, model_id: int, out_path: str) -> DataFrame:
     """Predicted class of every new passenger under one stored forest, written as a
-    headed CSV file passenger_id,survived. An unknown model predicts 0.5 (class 0)."""
+    headed CSV files passenger_id,survived. An unknown model predicts 0.5 (class 0)."""
     models = stored_forests(spark, folder)
     model = models.get(model_id, bst.BoostModel([], 0.0, FOREST_FEATURES))
     rows = distinct_scoring(read_table(spark, folder, "new_passengers"))
     p = bst.sigmoid(model.margin(_stored_values()))
     out = rows.select("passenger_id", F.when(p > 0.5, 1).otherwise(0).alias("survived"))
-    out.coalesce(1).write.mode("overwrite").option("header", "true").csv(out_path)
+    write_predictions(out, out_path)
     return spark.read.schema("passenger_id bigint, survived int").option("header", "true").csv(
         out_path)
 
