@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from foldwise.functions.columns import col
+from foldwise.functions.columns import col, nan_to_null
 from foldwise.sources.tables import StoredTable
 
 
@@ -59,7 +59,8 @@ def running_sum(df: DataFrame, order: Sequence[str], weight: str | None = None,
             yield _with_columns(batch, _part=pa.array(np.full(len(local), part, np.int32)), _local=pa.array(local))
 
     local = StoredTable(_sorted_parts(df, order, partitions).mapInArrow(scan, schema), "ordered").rows
-    totals = local.groupBy("_part").agg(F.max("_local").alias("_total"))
+    each = F.coalesce(nan_to_null(col(weight).cast("double")), F.lit(0.0)) if weight else F.lit(1.0)
+    totals = local.groupBy("_part").agg(F.sum(each).alias("_total"))
     offsets = totals.select(
         "_part",
         F.coalesce(F.sum("_total").over(

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foldwise.functions.columns import col, nan_to_null, present, to_long
+from foldwise.operators.ordered import running_sum
+from foldwise.sources.tables import StoredTable
 
 
 def _is_fractional(df: DataFrame, c: str) -> bool:
@@ -171,3 +173,27 @@ def donor_column(df: DataFrame, target: str, candidates: Sequence[str]) -> DataF
             best = (c, float(r), int(row[f"_n{i}"]))
     spark = df.sparkSession
     return spark.createDataFrame([best] if best else [], "donor string, r double, n bigint")
+
+
+def distribution_shift(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How far the columns of ``new`` differ from those of ``old``.
+
+    Per column (``feature``): the shares of missing values and the means on both sides, and
+    ``distance``, the greatest difference over all values x between the shares of present
+    values up to x. A side without values has no mean and no distance. NaN is missing."""
+    sides = {"train": old, "new": new}
+    each = None
+    for side, df in sides.items():
+        cells = to_long(df, [], columns, name="feature").select("feature", nan_to_null(F.col("value")).alias("value"), F.lit(side).alias("side"))
+        each = cells if each is None else each.unionByName(cells)
+    counts = StoredTable(each.groupBy("feature", "value").agg(*[F.count_if(F.col("side") == side).alias(side) for side in sides]), "value-counts").rows
+    known = F.col("value").isNotNull()
+    totals = counts.groupBy("feature").agg(*[x for side in sides for x in (
+        F.sum(F.when(known, F.col(side)).otherwise(0)).alias(f"n_{side}"),
+        F.try_divide(F.sum(F.when(~known, F.col(side)).otherwise(0)), F.sum(side)).alias(f"missing_{side}"),
+        F.try_divide(F.sum(F.col("value") * F.col(side)), F.sum(F.when(known, F.col(side)))).alias(f"mean_{side}"))])
+    # The differences of a column's shares add up to zero, so one running sum serves all columns.
+    both = counts.where(known).join(F.broadcast(totals.where("n_train > 0 AND n_new > 0")), "feature").select(
+        "feature", "value", (F.col("train") / F.col("n_train") - F.col("new") / F.col("n_new")).alias("share"))
+    apart = running_sum(both, ["feature", "value"], "share", "apart").groupBy("feature").agg(F.max(F.abs("apart")).alias("distance"))
+    return totals.join(apart, "feature", "left").select("feature", "missing_train", "missing_new", "mean_train", "mean_new", "distance")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.columns import col, present, valid_age
 from foldwise.operators import profiling as prof
-from foldwise.plans.manifest import labelled_rows, passengers, recode_categories
+from foldwise.plans.manifest import distinct_scoring, labelled_rows, new_passengers, passengers, recode_categories
 
 NUMERIC = ["pclass", "age", "sibsp", "parch", "fare"]
 CATEGORICAL = ["pclass", "sex", "sibsp", "parch", "embarked"]
@@ -79,3 +79,10 @@ def survival_rate_by_group(spark: SparkSession, folder: str) -> DataFrame:
     return rows.groupBy("pclass", "sex_code").agg(
         F.count("*").alias("total"), survivors.alias("survivors"),
         (survivors / F.count("*")).alias("rate"))
+
+
+def scoring_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far passengers awaiting prediction differ from the labelled ones, per feature."""
+    old, new = (recode_categories(rows).withColumn("age", valid_age(col("age"))) for rows in (
+        labelled_rows(passengers(spark, folder)), distinct_scoring(new_passengers(spark, folder))))
+    return prof.distribution_shift(old, new, ["pclass", "sex_code", "age", "sibsp", "parch", "fare", "embarked_code"])

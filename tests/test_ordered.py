@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from foldwise.operators.ordered import forward_fill, running_sum
@@ -47,3 +48,10 @@ def test_scans_keep_large_ids_beside_nulls(spark):
     assert {r.id: r.other for r in summed} == {1: big, 2: None, 3: big + 2}
     filled = forward_fill(df, "other", ["id"], "f", partitions=2).collect()
     assert {r.id: (r.f, r.t) for r in filled} == {1: (big, "a"), 2: (big, None), 3: (big + 2, "b")}
+
+
+def test_running_sum_of_weights_of_both_signs(spark):
+    w = np.random.default_rng(8).integers(-5, 6, 5000).astype(float)
+    rows = spark.createDataFrame([(i, float(x)) for i, x in enumerate(w)], "id long, w double").repartition(7)
+    found = {r.id: r.running for r in running_sum(rows, ["id"], "w", partitions=6).collect()}
+    assert [found[i] for i in range(5000)] == np.cumsum(w).tolist()
