@@ -124,9 +124,10 @@ def mutual_info_knn(df: DataFrame, feature: str, label: str, id_col: str, k: int
     """(feature, mi): nearest-neighbour mutual information between a continuous
     feature and a discrete label (Ross 2014), in nats.
 
-    The feature is scaled to unit variance and separated by ~1e-10 of
-    deterministic noise. Neighbour radii come from the k rows on each side in
-    within-class order, found by an equi-join on global rank; the counts within
+    The feature is scaled to unit variance and rounded to multiples of 1e-10. Equal values
+    are told apart by a deterministic noise that is a number of its own, compared after the
+    value, so any number of ties stays exact. Neighbour radii come from the k rows on each
+    side in within-class order, found by an equi-join on global rank; the counts within
     each radius come from a global running count over points and interval ends.
     Both orders are computed by range partitioning, never in one task."""
     rows = df.select(col(id_col).alias("_id"), F.xxhash64(F.lit(seed), col(id_col)).alias("_h"),
@@ -137,38 +138,35 @@ def mutual_info_knn(df: DataFrame, feature: str, label: str, id_col: str, k: int
     spark = df.sparkSession
     if not stats["n"] or not stats["sd"]:
         return spark.createDataFrame([(feature, 0.0)], "feature string, mi double")
-    scale = 1.0 / stats["sd"]
-    amp = 1e-10 * max(1.0, stats["ma"] * scale)
-    # Deterministic noise: a uniform number from the row hash, mapped to [-1, 1).
-    noise = (F.pmod(F.col("_h"), F.lit(2**31)) / F.lit(float(2**30)) - F.lit(1.0))
-    pts = rows.select(F.col("_id").alias("id"), (F.col("x") * scale + noise * amp).alias("x"), "y")
+    step = 1e-10 * max(stats["sd"], stats["ma"])
+    pts = rows.select(F.col("_id").alias("id"), F.round(F.col("x") / step).cast("long").alias("x"),
+                      F.shiftright("_h", 2).alias("e"), "y")
     # Drop classes with one row; class sizes are a small table (one row per class).
     sizes = pts.groupBy("y").agg(F.count("*").alias("n_c")).filter(F.col("n_c") > 1)
     pts = pts.join(F.broadcast(sizes), "y")
-    ranked = running_sum(pts, ["y", "x", "id"], None, "rank", partitions)
+    ranked = running_sum(pts, ["y", "x", "e", "id"], None, "rank", partitions)
     ranked = ranked.withColumn("rank", F.col("rank").cast("long"))
     offsets = [o for o in range(-k, k + 1) if o != 0]
-    probes = ranked.select("id", "y", "x", "rank", "n_c",
+    probes = ranked.select("id", "y", "x", "e", "rank", "n_c",
                            F.explode(F.array(*[F.lit(o) for o in offsets])).alias("off"))
     probes = probes.withColumn("nrank", F.col("rank") + F.col("off"))
-    nb = ranked.select(F.col("rank").alias("nrank"), F.col("y").alias("ny"), F.col("x").alias("nx"))
+    nb = ranked.select(F.col("rank").alias("nrank"), F.col("y").alias("ny"), F.col("x").alias("nx"), F.col("e").alias("ne"))
+    side = F.signum("off").cast("long")  # neighbours after a row lie above it
+    apart = F.struct((side * (F.col("nx") - F.col("x"))).alias("x"), (side * (F.col("ne") - F.col("e"))).alias("e"))
     dist = probes.join(nb, "nrank", "left").select(
-        "id", "y", "x", "n_c",
-        F.when(F.col("ny") == F.col("y"), F.abs(F.col("nx") - F.col("x"))).alias("d"))
+        "id", "y", "x", "e", "n_c", F.when(F.col("ny") == F.col("y"), apart).alias("d"))
     kk = F.least(F.lit(k), F.col("n_c") - 1)
-    radius = dist.groupBy("id", "y", "x", "n_c").agg(F.array_sort(F.collect_list("d")).alias("ds"))
-    radius = radius.select("id", "x", "n_c", kk.alias("k"),
-                           F.element_at("ds", kk.cast("int")).alias("r"))
-    # Count all rows strictly within r of each point: points strictly below x + r
-    # minus points at or below x - r, from one running count over the merged events.
-    events = (pts.select(F.col("x").alias("pos"), F.lit(1).alias("_t"), F.lit(None).cast("long")
-                         .alias("qid"), F.lit(1.0).alias("w"))
-              .unionByName(radius.select((F.col("x") + F.col("r")).alias("pos"), F.lit(0).alias("_t"),
-                                         F.col("id").alias("qid"), F.lit(0.0).alias("w")))
-              .unionByName(radius.select((F.col("x") - F.col("r")).alias("pos"), F.lit(2).alias("_t"),
-                                         F.col("id").alias("qid"), F.lit(0.0).alias("w"))))
-    counted = running_sum(events.withColumn("_u", F.xxhash64("qid", "_t", "pos")),
-                          ["pos", "_t", "_u"], "w", "below", partitions)
+    radius = dist.groupBy("id", "y", "x", "e", "n_c").agg(F.array_sort(F.collect_list("d")).alias("ds"))
+    radius = radius.select("id", "x", "e", "n_c", kk.alias("k"), F.element_at("ds", kk.cast("int")).alias("r"))
+    # Count all rows strictly within r of each point: points strictly below the upper end
+    # minus points at or below the lower one, from one running count over the merged events.
+    events = pts.select("x", "e", F.lit(1).alias("_t"), F.lit(None).cast("long").alias("qid"), F.lit(1.0).alias("w"))
+    for order, sign in ((0, 1), (2, -1)):
+        events = events.unionByName(radius.select(
+            (F.col("x") + sign * F.col("r.x")).alias("x"), (F.col("e") + sign * F.col("r.e")).alias("e"),
+            F.lit(order).alias("_t"), F.col("id").alias("qid"), F.lit(0.0).alias("w")))
+    counted = running_sum(events.withColumn("_u", F.xxhash64("qid", "_t", "x", "e")),
+                          ["x", "e", "_t", "_u"], "w", "below", partitions)
     q = counted.filter(F.col("qid").isNotNull())
     hi = q.filter(F.col("_t") == 0).select(F.col("qid").alias("id"), F.col("below").alias("hi"))
     lo = q.filter(F.col("_t") == 2).select(F.col("qid").alias("id"), F.col("below").alias("lo"))

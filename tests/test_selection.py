@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from foldwise.functions.special import chi2_survival, f_survival
@@ -90,3 +91,17 @@ def test_knn_mutual_information_matches_brute_force(spark):
     got = mutual_info_knn(df, "x", "y", "id", partitions=5).first().mi
     scaled = x / x.std()
     assert got == pytest.approx(_brute_force_mi(scaled, y), abs=0.02)
+
+
+@pytest.mark.parametrize("rows,tied", [(1500, 0.9), (120_000, 0.99)])
+def test_knn_mutual_information_with_most_values_equal(spark, rows, tied):
+    rng = np.random.default_rng(9)
+    y = rng.integers(0, 2, rows)
+    equal = rng.random(rows) < tied
+    x = np.where(equal, 7.25, (rng.normal(size=rows) + 2 * y).round(2))
+    table = spark.createDataFrame(pd.DataFrame({"id": range(rows), "x": x, "y": y}))
+    found = mutual_info_knn(table, "x", "y", "id", partitions=5).first().mi
+    if rows < 5000:
+        assert found == pytest.approx(_brute_force_mi(x / x.std() + 1e-10 * rng.normal(size=rows), y), abs=0.02)
+    else:  # what the untied hundredth tells is below a hundredth of ln 2
+        assert 0 <= found < 0.01
