@@ -181,7 +181,7 @@ def group_lookup(df: DataFrame, spec: GroupStatsSpec, weight: str | None = None)
     all_stats = sorted({s for c in columns for s in spec.stats_for(c)},
                        key=lambda s: (NUM_STATS + CAT_STATS + QUARTILES).index(s)
                        if s in NUM_STATS + CAT_STATS + QUARTILES else 99)
-    counts = value_counts(df, spec.keys, columns, weight)
+    counts = StoredTable(value_counts(df, spec.keys, columns, weight), "value-counts").rows
     long = stats_long(counts, spec.keys, all_stats)
     keys_present = df.select(*[col(k) for k in spec.keys]).dropna().distinct()
     pivots = []
