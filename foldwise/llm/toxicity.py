@@ -111,9 +111,11 @@ def learn_insults(documents: DataFrame, labels: DataFrame, cover: int = 4) -> li
     found = (texts.mapInArrow(_stems, "id long, label int, stem string").groupBy("stem")
              .agg(F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("clean"), F.collect_list(F.when(is_toxic, F.col("id"))).alias("ids"))
              .where((F.col("toxic") >= least) & (F.col("clean") * toxic * 500 <= F.col("toxic") * clean))
-             .orderBy(F.desc("toxic"), F.desc(F.length("stem")), "stem").limit(3000).collect())
+             .orderBy(F.desc("toxic"), F.desc(F.length("stem")), "stem"))
     covered, chosen = Counter(), []
-    for row in found:
+    for row in found.toLocalIterator():  # one partition at a time, however many candidates there are
+        if toxic - sum(n >= cover for n in covered.values()) < least:
+            break  # too few texts are left for another stem
         fresh = [i for i in row["ids"] if covered[i] < cover]
         if any(row["stem"].startswith(s) or s.startswith(row["stem"]) for s in chosen) or len(fresh) < max(least, row["toxic"] / 4):
             continue

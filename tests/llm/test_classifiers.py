@@ -6,7 +6,7 @@ import pytest
 
 from foldwise.llm.quality import score_quality, train_quality
 from foldwise.llm.toxicity import WORDS, compiled, learn_insults, score_toxicity, text_weight
-from foldwise.llm.training import held_out
+from foldwise.llm.training import held_out, labelled_texts
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +44,30 @@ def test_insult_stems_are_learnt_and_hold_on_other_texts(tables):
     assert all((r.score >= 0.5) == (r.toxic == 1) for r in unseen)
 
 
+def test_thousands_of_words_of_copied_texts_hide_no_insult(spark):
+    """Made-up table: 40 toxic copies of one long text, whose words are all candidates, and 30
+    other toxic texts that share nothing but an invented insult."""
+    rng = random.Random(2)
+
+    def word():
+        return "".join(rng.choice("abcdefghijklmnop") for _ in range(9))
+
+    long = " ".join(word() for _ in range(4000))
+    texts = [(f"{long} {word()}", 1) for _ in range(40)] + [(f"{word()} zorgulin {word()}", 1) for _ in range(30)]
+    texts += [(" ".join(word() for _ in range(20)), 0) for _ in range(200)]
+    documents = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, (_, y) in enumerate(texts)], "doc_id long, toxic int")
+    assert any("zorgulin".startswith(stem) for stem in learn_insults(documents, labels))
+
+
+def test_equal_texts_take_the_label_of_the_smallest_id(spark):
+    documents = spark.createDataFrame([(i, "same") for i in range(1, 30)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1, 30)], "doc_id long, toxic int")
+    found = labelled_texts(documents.repartition(5), labels.repartition(3), "toxic", 1000).collect()
+    first = min(r.doc_id for r in documents.where(~held_out(documents.doc_id)).collect())
+    assert [(r.id, r.text, r.label) for r in found] == [(first, "same", first % 2)]
+
+
 def test_without_labels_the_models_are_neutral(tables):
     documents, labels = tables
     assert learn_insults(documents, labels.limit(0)) == []
