@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.columns import col, hash32, nan_to_null, to_long
 from foldwise.operators import boosting as bst
+from foldwise.operators.explaining import contributions
 from foldwise.operators.metrics import confusion_metrics
 from foldwise.operators.ordered import running_sum
 from foldwise.operators.sampling import draw_limits, is_drawn
@@ -263,6 +264,14 @@ def score_new_passengers(spark: SparkSession, folder: str) -> DataFrame:
     return score_passengers(spark, folder, 1, scratch_path(spark, "predictions"))
 
 
+def explain_predictions(spark: SparkSession, folder: str, model_id: int = 1) -> DataFrame:
+    """How much each feature raised or lowered every new passenger's margin under one stored
+    forest, from the margin expected of an unknown passenger."""
+    model = stored_forests(spark, folder).get(model_id, bst.BoostModel([], 0.0, FOREST_FEATURES))
+    rows = distinct_scoring(read_table(spark, folder, "new_passengers"))
+    return contributions(rows, model.trees, model.learning_rate, FOREST_FEATURES, "passenger_id")
+
+
 def _labelled(spark: SparkSession, folder: str) -> DataFrame:
     return labelled_rows(read_table(spark, folder, "passengers"))
 
