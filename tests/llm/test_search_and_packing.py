@@ -27,10 +27,22 @@ def test_nearest_vectors_equal_brute_force(spark):
         best = [i for i in np.lexsort((np.arange(300), -scores)) if i != q][:5]
         want |= {(q, n + 1, int(i), int(scores[i])) for n, i in enumerate(best)}
     assert {tuple(r) for r in nearest_vectors(table, "id % 50 = 0").collect()} == want
+    assert {tuple(r) for r in nearest_vectors(table, "id % 50 = 0", block=4).collect()} == want
     assert nearest_vectors(table.limit(0), "id % 50 = 0").count() == 0
     assert nearest_vectors(table.where("vec_id < 3"), "id = 0").count() == 2
 
 
+def test_nearest_vectors_with_equal_lengths_and_zero_queries(spark):
+    rng = np.random.default_rng(6)
+    x = np.concatenate([np.zeros((20, 4)), np.tile([3.0, 0, 0, 4], (60, 1)), rng.integers(-9, 9, (120, 4)), 90 * np.eye(4)[[0] * 6]])
+    x = x[rng.permutation(len(x))]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    scores = x @ x.T
+    np.fill_diagonal(scores, -np.inf)
+    want = {(q, n + 1, int(i), int(scores[q, i])) for q in range(len(x)) for n, i in enumerate(np.lexsort((np.arange(len(x)), -scores[q]))[:5])}
+    assert {tuple(r) for r in nearest_vectors(table, "true", scale=1, block=8).collect()} == want
+
+
 def edit_table(item, text):
     row = [0] * (len(text) + 1)
     for i, word in enumerate(item, 1):
