@@ -90,14 +90,15 @@ class CleanModel:
     fills: dict[str, object] = field(default_factory=dict)
     age_donors: DataFrame | None = None
 
-    def transform(self, scoring: DataFrame) -> DataFrame:
-        """Cleans passengers awaiting prediction with the training values only."""
+    def transform(self, scoring: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+        """Cleans passengers awaiting prediction with the training values only. Columns named
+        in ``carry`` stay as they are."""
         rows = recode_categories(scoring).withColumn("_age", valid_age(col("age")))
         rows = rows.withColumn("age_bin", self.edges.code(F.col("_age"), guard=True)
                                if self.edges else F.lit(None).cast("int"))
         rows = donor_fill(rows, self.age_donors, "age_bin", "pclass", "passenger_id", "_bin")
         out = rows.select(
-            "passenger_id", "pclass",
+            "passenger_id", *carry, "pclass",
             F.coalesce("sex_code", F.lit(self.fills["sex_code"])).cast("int").alias("sex_code"),
             F.col("_bin").cast("int").alias("age_bin"),
             F.coalesce("sibsp", F.lit(self.fills["sibsp"])).cast("int").alias("sibsp"),
