@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.llm.joins import join_counted
 from foldwise.llm.storage import stored
 from foldwise.llm.text import WordHasher, mix, ngrams, powers, slices, text_buffer
 from foldwise.sources.tables import read_table
@@ -111,9 +112,10 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").where("id IS NOT NULL AND text IS NOT NULL")
     places = stored(texts.mapInArrow(seed_places, "id long, start int, windows int, seed long, stretch long"), "seeds")
+    total = places.count()
     seeds = (places.groupBy("seed").agg(F.count("*").alias("n"), F.min("stretch").alias("a"), F.max("stretch").alias("b"))
-             .where("n > 1").select("seed", F.expr("a = b").alias("alike")))
-    places = stored(places.join(seeds, "seed"), "repeated-seeds")
+             .where("n > 1").select("seed", "n", F.expr("a = b").alias("alike")))
+    places = stored(join_counted(places, stored(seeds, "seed-counts"), ["seed"], ["id", "start"], total).drop("n"), "repeated-seeds")
 
     differing = places.where("NOT alike")
     stretches = differing.groupBy("seed", "stretch").agg(F.count("*").alias("n"), F.min("id").alias("id"))
@@ -124,8 +126,8 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     twice = windows.groupBy("seed", "hash").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     partly = windows.join(twice, ["seed", "hash"]).groupBy("seed", "stretch").agg(F.collect_set("offset").alias("offsets"))
 
-    known = stretches.select("seed", "stretch", "n").join(partly, ["seed", "stretch"], "left")
-    found = differing.join(known, ["seed", "stretch"])
+    known = stored(stretches.select("seed", "stretch", "n").join(partly, ["seed", "stretch"], "left"), "stretches")
+    found = join_counted(differing, known, ["seed", "stretch"], ["id", "start"], total)
     all_of_it = F.struct("start", (F.col("windows") - 1 + WINDOW).alias("length"))
     ranges = (places.where("alike").select("id", all_of_it.alias("range"))
               .union(found.where("n > 1").select("id", all_of_it))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from foldwise.llm.components import connected_components
+from foldwise.llm.joins import join_counted
 from foldwise.llm.line_dedup import drop_repeated_lines, key_numbers, perfect_hash
 from foldwise.llm.near_duplicates import near_duplicates
 from foldwise.llm.substring_dedup import WINDOW, drop_repeated_passages
@@ -110,3 +111,11 @@ def test_components_of_a_long_path_a_star_and_a_loop(spark):
 def test_empty_tables_give_empty_results(spark):
     nothing = documents(spark, [])
     assert drop_repeated_lines(nothing).count() == drop_repeated_passages(nothing).count() == near_duplicates(nothing).count() == 0
+
+
+def test_join_with_a_key_that_holds_most_rows(spark):
+    rows = spark.range(30_000).selectExpr("id", "IF(id % 3 > 0, 7, id) AS k")
+    counted = rows.groupBy("k").count().withColumnRenamed("count", "n").where("k % 2 = 1")
+    found = join_counted(rows, counted, ["k"], ["id"], 30_000)
+    want = rows.join(counted, "k")
+    assert found.count() == want.count() and found.exceptAll(want.select(found.columns)).count() == 0
