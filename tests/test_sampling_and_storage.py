@@ -2,6 +2,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from foldwise.operators import sampling
 from foldwise.operators.sampling import draw_limits, is_drawn
 from foldwise.plans import target_features, tuning
 from foldwise.sources.storage import read_csv, write_csv
@@ -22,6 +23,23 @@ def test_draws_of_none_and_all(spark):
     assert spark.range(50).filter(is_drawn(F.col("id"), 1, 0, limit)).count() == 50
 
 
+def test_draws_when_rows_share_ids(spark):
+    ids = [i % 20 for i in range(900)]
+    rows = spark.createDataFrame([(i,) for i in ids], "id long")
+    for k, limit in enumerate(draw_limits(rows, "id", 42, 0.25, 3)):
+        drawn = rows.filter(is_drawn(F.col("id"), 42, k, limit)).count()
+        assert drawn == 225  # five ids of 45 rows each
+
+
+def test_limits_are_looked_for_only_between_the_given_hashes(spark):
+    rows = spark.range(1000)
+    hashes = sorted(r[0] for r in rows.select(sampling.draw_hash(F.col("id"), 7, 1)).collect())
+    last = hashes[249]
+    assert sampling._limits_between(rows, "id", 7, 250, [1], last - 9, last + 9) == {1: last}
+    assert sampling._limits_between(rows, "id", 7, 250, [1], last + 1, hashes[300]) == {}
+    assert sampling._limits_between(rows, "id", 7, 250, [1], hashes[0], last - 1) == {}
+
+
 def test_csv_keeps_odd_values(spark, tmp_path):
     # Made-up text that CSV readers often change.
     texts = [None, "", '""', '"', "\\N", "\\", "\\\\N", " a ", "a,b", "line\nbreak", "é", "NaN"]
