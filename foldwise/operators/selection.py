@@ -17,6 +17,9 @@ from foldwise.functions.columns import col, nan_to_null, to_long
 from foldwise.functions.special import chi2_p_value, digamma, f_p_value
 from foldwise.operators.ordered import running_sum
 
+#: Neighbouring rows that are looked up together.
+BLOCK = 10_000
+
 
 def _long(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     long = to_long(df, [label], features, name="feature", value="x")
@@ -127,7 +130,7 @@ def mutual_info_knn(df: DataFrame, feature: str, label: str, id_col: str, k: int
     The feature is scaled to unit variance and rounded to multiples of 1e-10. Equal values
     are told apart by a deterministic noise that is a number of its own, compared after the
     value, so any number of ties stays exact. Neighbour radii come from the k rows on each
-    side in within-class order, found by an equi-join on global rank; the counts within
+    side in within-class order, looked up within blocks of rank; the counts within
     each radius come from a global running count over points and interval ends.
     Both orders are computed by range partitioning, never in one task."""
     rows = df.select(col(id_col).alias("_id"), F.xxhash64(F.lit(seed), col(id_col)).alias("_h"),
@@ -146,34 +149,35 @@ def mutual_info_knn(df: DataFrame, feature: str, label: str, id_col: str, k: int
     pts = pts.join(F.broadcast(sizes), "y")
     ranked = running_sum(pts, ["y", "x", "e", "id"], None, "rank", partitions)
     ranked = ranked.withColumn("rank", F.col("rank").cast("long"))
-    offsets = [o for o in range(-k, k + 1) if o != 0]
-    probes = ranked.select("id", "y", "x", "e", "rank", "n_c",
-                           F.explode(F.array(*[F.lit(o) for o in offsets])).alias("off"))
-    probes = probes.withColumn("nrank", F.col("rank") + F.col("off"))
-    nb = ranked.select(F.col("rank").alias("nrank"), F.col("y").alias("ny"), F.col("x").alias("nx"), F.col("e").alias("ne"))
-    side = F.signum("off").cast("long")  # neighbours after a row lie above it
-    apart = F.struct((side * (F.col("nx") - F.col("x"))).alias("x"), (side * (F.col("ne") - F.col("e"))).alias("e"))
-    dist = probes.join(nb, "nrank", "left").select(
-        "id", "y", "x", "e", "n_c", F.when(F.col("ny") == F.col("y"), apart).alias("d"))
+    # Rows near the border of a block are also given to the next one, so each block has all neighbours of its rows.
+    home = F.floor(F.col("rank") / F.lit(BLOCK))
+    near = F.array_distinct(F.array(*[F.floor((F.col("rank") + F.lit(o)) / F.lit(BLOCK)) for o in (-k, 0, k)]))
+    order = Window.partitionBy("block").orderBy("rank")
+    apart = []
+    for side, other in ((1, F.lead), (-1, F.lag)):  # neighbours after a row lie above it
+        for o in range(1, k + 1):
+            ny, nx, ne = (other(c, o).over(order) for c in ("y", "x", "e"))
+            apart.append(F.when(ny == F.col("y"), F.struct((side * (nx - F.col("x"))).alias("x"), (side * (ne - F.col("e"))).alias("e"))))
     kk = F.least(F.lit(k), F.col("n_c") - 1)
-    radius = dist.groupBy("id", "y", "x", "e", "n_c").agg(F.array_sort(F.collect_list("d")).alias("ds"))
-    radius = radius.select("id", "x", "e", "n_c", kk.alias("k"), F.element_at("ds", kk.cast("int")).alias("r"))
+    radius = ranked.select("y", "x", "e", "rank", "n_c", F.explode(near).alias("block")).withColumn("ds", F.array(*apart))
+    radius = radius.where(F.col("block") == home).select(
+        "rank", "x", "e", F.element_at(F.array_sort("ds"), kk.cast("int")).alias("r"))  # NULL comes last
     # Count all rows strictly within r of each point: points strictly below the upper end
     # minus points at or below the lower one, from one running count over the merged events.
     events = pts.select("x", "e", F.lit(1).alias("_t"), F.lit(None).cast("long").alias("qid"), F.lit(1.0).alias("w"))
     for order, sign in ((0, 1), (2, -1)):
         events = events.unionByName(radius.select(
             (F.col("x") + sign * F.col("r.x")).alias("x"), (F.col("e") + sign * F.col("r.e")).alias("e"),
-            F.lit(order).alias("_t"), F.col("id").alias("qid"), F.lit(0.0).alias("w")))
-    counted = running_sum(events.withColumn("_u", F.xxhash64("qid", "_t", "x", "e")),
-                          ["x", "e", "_t", "_u"], "w", "below", partitions)
-    q = counted.filter(F.col("qid").isNotNull())
-    hi = q.filter(F.col("_t") == 0).select(F.col("qid").alias("id"), F.col("below").alias("hi"))
-    lo = q.filter(F.col("_t") == 2).select(F.col("qid").alias("id"), F.col("below").alias("lo"))
-    m = radius.join(hi, "id").join(lo, "id").select("k", "n_c", (F.col("hi") - F.col("lo")).alias("m"))
-    agg = m.agg(F.count("*").alias("n"), F.avg(digamma(F.col("k").cast("double"))).alias("pk"),
-                F.avg(digamma(F.col("n_c").cast("double"))).alias("pn"),
-                F.avg(digamma(F.col("m"))).alias("pm"))
+            F.lit(order).alias("_t"), F.col("rank").alias("qid"), F.lit(0.0).alias("w")))
+    # Events that tie in this order are all ends, which weigh nothing, or all points, whose own sums are not read.
+    counted = running_sum(events, ["x", "e", "_t"], "w", "below", partitions)
+    m = counted.filter(F.col("qid").isNotNull()).groupBy("qid").agg(
+        F.sum(F.when(F.col("_t") == 0, F.col("below")).otherwise(-F.col("below"))).alias("m"))
+    n = F.sum("n_c")
+    # All rows of a class share k and the class size, so their means come from the class sizes.
+    classes = sizes.agg(n.alias("n"), (F.sum(F.col("n_c") * digamma(kk.cast("double"))) / n).alias("pk"),
+                        (F.sum(F.col("n_c") * digamma(F.col("n_c").cast("double"))) / n).alias("pn"))
+    agg = classes.crossJoin(m.agg(F.avg(digamma(F.col("m"))).alias("pm")))
     mi = F.greatest(digamma(F.col("n").cast("double")) + F.col("pk") - F.col("pn") - F.col("pm"),
                     F.lit(0.0))
     return agg.select(F.lit(feature).alias("feature"), mi.alias("mi"))

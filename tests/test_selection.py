@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from foldwise.functions.special import chi2_survival, f_survival
+from foldwise.operators import selection
 from foldwise.operators.selection import (anova_scores, chi2_scores, mutual_info_discrete,
                                           mutual_info_knn, variance_scores)
 
@@ -105,3 +106,13 @@ def test_knn_mutual_information_with_most_values_equal(spark, rows, tied):
         assert found == pytest.approx(_brute_force_mi(x / x.std() + 1e-10 * rng.normal(size=rows), y), abs=0.02)
     else:  # what the untied hundredth tells is below a hundredth of ln 2
         assert 0 <= found < 0.01
+
+
+def test_knn_neighbours_are_found_across_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    y = rng.integers(0, 2, 200)
+    x = rng.normal(size=200) + y
+    table = spark.createDataFrame(pd.DataFrame({"id": range(200), "x": x, "y": y}))
+    monkeypatch.setattr(selection, "BLOCK", 7)
+    found = mutual_info_knn(table, "x", "y", "id", partitions=5)
+    assert found.first().mi == pytest.approx(_brute_force_mi(x / x.std(), y), abs=1e-6)
