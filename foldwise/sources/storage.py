@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foldwise.functions.columns import col
-from foldwise.sources.tables import exists, list_dirs
+from foldwise.sources.tables import FILE_ROWS, exists, list_dirs
 
 # CSV dialect that survives a round trip: RFC 4180 quoting with doubled quotes,
 # no trimming, NULL as \N (text that begins with a backslash gets a second one),
@@ -37,7 +37,7 @@ CSV_OPTIONS = {
 
 def write_stage(df: DataFrame, path: str) -> None:
     """Writes a stage's table, replacing an earlier copy at ``path``."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("maxRecordsPerFile", FILE_ROWS).parquet(path)
 
 
 def read_stage(spark: SparkSession, path: str) -> DataFrame:

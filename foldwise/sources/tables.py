@@ -52,6 +52,11 @@ TRIAL_LOG_SCHEMA = T.StructType([
 ])
 
 
+#: Rows of one file in tables that long work reads again: a file that compresses well is
+#: otherwise read by a single task, however many rows it holds.
+FILE_ROWS = 200_000
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a data folder, stored as ``{folder}/{name}.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -85,9 +90,9 @@ class StoredTable:
     """Rows written once to a new folder of their own under the shared folder. Lineage ends
     there, and a lost executor takes none of it along."""
 
-    def __init__(self, df: DataFrame, label: str):
+    def __init__(self, df: DataFrame, label: str, file_rows: int = 0):
         self._spark, self._path = df.sparkSession, scratch_path(df.sparkSession, label)
-        df.write.parquet(self._path)
+        df.write.option("maxRecordsPerFile", file_rows).parquet(self._path)
         self.rows = self._spark.read.schema(df.schema).parquet(self._path)
 
     def remove(self) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from foldwise.operators import sampling
 from foldwise.operators.sampling import draw_limits, is_drawn
 from foldwise.plans import target_features, tuning
+from foldwise.sources import storage
 from foldwise.sources.storage import read_csv, write_csv
 
 
@@ -61,3 +62,9 @@ def test_columns_of_encodings_and_correlations(spark, sf0001):
     assert new.dtypes == [("passenger_id", "bigint"), ("pclass", "int"), *((n, "double") for n in names)]
     first = tuning.tuning_correlations(spark, sf0001).filter("rank = 1").collect()
     assert {(r.target, r.column, r.r) for r in first} == {("acc", "acc", 1.0), ("f1", "f1", 1.0)}
+
+
+def test_stages_are_stored_in_files_of_few_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "FILE_ROWS", 10)
+    storage.write_stage(spark.range(95).coalesce(1), str(tmp_path / "stage"))
+    assert len(list((tmp_path / "stage").glob("*.parquet"))) == 10
