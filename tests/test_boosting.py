@@ -204,3 +204,19 @@ def test_resumed_search_repeats_no_trial(spark, tmp_path):
              for r in first.collect()]
     assert sizes == [20, 20, 20]
     assert set(first.columns) >= set(TRIAL_PARAMS)
+
+
+def test_only_columns_of_later_rounds_are_stored(spark, monkeypatch):
+    stored = []
+
+    class Table(bst.StoredTable):
+        def __init__(self, df, *rest):
+            stored.append([c for c in df.columns if not c.startswith("_")])
+            super().__init__(df, *rest)
+
+    monkeypatch.setattr(bst, "StoredTable", Table)
+    names = [f"x{i}" for i in range(12)]
+    rows = spark.range(200).select("id", (F.col("id") % 2).cast("int").alias("y"), *[(F.col("id") % (i + 2)).alias(n) for i, n in enumerate(names)])
+    params = bst.BoostParams(epoch=2, feature_ratio=0.1, sample_ratio=1.0)
+    bst.fit_boost(rows, names, "y", "id", params, checkpoint_every=1)
+    assert [set(s) for s in stored] == [{f for r in rounds for f in bst.round_features(names, params, r)} for rounds in ((0, 1), (1,))]
