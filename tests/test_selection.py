@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from foldwise.functions.special import chi2_survival, f_survival
 from foldwise.operators import selection
@@ -116,3 +117,12 @@ def test_knn_neighbours_are_found_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(selection, "BLOCK", 7)
     found = mutual_info_knn(table, "x", "y", "id", partitions=5)
     assert found.first().mi == pytest.approx(_brute_force_mi(x / x.std(), y), abs=1e-6)
+
+
+def test_counted_rows_score_as_the_rows_they_stand_for(spark):
+    counted = spark.createDataFrame([(1.0, 4.0, 0, 5), (2.0, None, 0, 2), (2.0, 4.5, 1, 7), (5.0, 6.0, 1, 1)], "a double, b double, y int, n int")
+    rows = counted.select("*", F.explode(F.sequence(F.lit(1), "n")))
+    for score in (lambda df, **w: variance_scores(df, ["a", "b"], **w), lambda df, **w: anova_scores(df, ["a", "b"], "y", **w),
+                  lambda df, **w: mutual_info_discrete(df, ["a", "b"], "y", **w)):
+        for one, other in zip(score(counted, weight="n").collect(), score(rows).collect()):
+            assert tuple(one) == pytest.approx(tuple(other))
