@@ -220,3 +220,34 @@ def test_only_columns_of_later_rounds_are_stored(spark, monkeypatch):
     params = bst.BoostParams(epoch=2, feature_ratio=0.1, sample_ratio=1.0)
     bst.fit_boost(rows, names, "y", "id", params, checkpoint_every=1)
     assert [set(s) for s in stored] == [{f for r in rounds for f in bst.round_features(names, params, r)} for rounds in ((0, 1), (1,))]
+
+
+def test_many_forests_grow_alike_in_one_place_and_in_many(spark, monkeypatch):
+    rows = spark.range(900).select("id", (F.col("id") * 7919 % 601).cast("double").alias("x"), (F.col("id") % 5).cast("double").alias("z"),
+                                   (F.col("id") * 7919 % 601 + 90 * (F.col("id") % 5) > 400).cast("int").alias("y"))
+    trials = [bst.BoostParams(epoch=6, tree_height=h, reg_lambda=r, feature_ratio=0.5) for h in (2, 4) for r in (0.0, 1.0)]
+    here = bst.fit_forests(rows, ["x", "z"], "y", "id", trials)
+    monkeypatch.setattr(bst, "CHUNK", 225 * 4)  # one trial's share of a draw, but not those of all four
+    apart = []
+    monkeypatch.setattr(bst, "_grown_apart", lambda *given, grow=bst._grown_apart: apart.append(1) or grow(*given))
+    there = bst.fit_forests(rows, ["x", "z"], "y", "id", trials)
+    assert apart
+    for a, b in zip(here, there):
+        assert [{n: (x.feature, x.threshold) for n, x in t.items()} for t in a.trees] == [{n: (x.feature, x.threshold) for n, x in t.items()} for t in b.trees]
+
+
+def test_rounds_on_one_feature_are_not_stored_again(spark, monkeypatch):
+    stored = []
+
+    class Table(bst.StoredTable):
+        def __init__(self, df, *rest):
+            stored.append(df.columns)
+            super().__init__(df, *rest)
+
+    monkeypatch.setattr(bst, "StoredTable", Table)
+    rows = spark.range(100).select("id", *[(F.col("id") % n).cast("double").alias(f"x{n}") for n in (3, 5, 7)], (F.col("id") % 3 == 1).cast("int").alias("y"))
+    seen = []
+    model = bst.fit_forests(rows, ["x3", "x5", "x7"], "y", "id", [bst.BoostParams(epoch=14, feature_ratio=0.34, sample_ratio=1.0)],
+                            on_round=lambda k, scored, _: k == 14 and seen.extend(r[0] for r in scored.select(F.col("_margins")[0]).collect()))[0]
+    assert len(stored) == 1 and len(model.trees) == 14
+    assert sorted(seen) == pytest.approx(sorted(r.margin for r in model.predict(rows).collect()))
