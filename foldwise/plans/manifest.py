@@ -138,6 +138,7 @@ def fit_clean(passengers: DataFrame) -> tuple[DataFrame, CleanModel]:
         F.coalesce("fare", F.lit(fills["fare"])).cast("double").alias("fare"),
         F.coalesce("embarked_code", F.lit(fills["embarked_code"])).cast("int")
         .alias("embarked_code"))
+    clean = StoredTable(clean, "cleaned").rows
     donors = clean.select("passenger_id", "pclass", "age_bin")
     return clean, CleanModel(edges, fills, donors)
 
