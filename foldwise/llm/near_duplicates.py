@@ -31,6 +31,8 @@ HALVES, ROWS = 16, 3
 SKETCH_BITS = 4
 #: Texts compared at once, all with all, where components remain to be joined.
 BLOCK = 128
+#: Slots that ids are dealt to where a few of many texts are looked up.
+SLOTS = 1 << 24
 _SEEDS = mix(np.arange(1, 2 * HALVES * ROWS + 1, dtype=np.uint64)).reshape(2, -1)
 
 
@@ -96,6 +98,17 @@ def _alike(a: str, b: str, percent: int) -> str:
             f" AND bit_count({differ}) <= {most_differences(percent)}")
 
 
+def likely_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is wanted, and a few others: those that share a slot with a wanted one.
+
+    The slots taken are a small table of fixed size at most, so it costs no shuffle to leave
+    out most rows before a join that moves whole texts."""
+    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS))
+    place, bit = F.floor(slot / 64).alias("_place"), (slot % 64).cast("int")
+    taken = wanted.groupBy(place).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_taken"))
+    return rows.withColumn("_place", place).join(F.broadcast(taken), "_place").where(F.getbit("_taken", bit) == 1).select(*rows.columns)
+
+
 def _shingles(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """Full shingle sets ``id, grams`` of the wanted ids."""
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +117,7 @@ def _shingles(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             sets = [s.tobytes() for s in shingle_sets(batch.column("text"), width, hasher)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], ["id", "grams"])
 
-    return documents.join(wanted, "id").mapInArrow(to_sets, "id long, grams binary")
+    return likely_rows(documents, wanted).join(wanted, "id").mapInArrow(to_sets, "id long, grams binary")
 
 
 def _confirmed(documents: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:

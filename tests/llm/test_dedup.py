@@ -5,11 +5,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from foldwise.llm.components import connected_components
 from foldwise.llm.joins import join_counted
 from foldwise.llm.line_dedup import drop_repeated_lines, key_numbers, perfect_hash
-from foldwise.llm.near_duplicates import near_duplicates
+from foldwise.llm.near_duplicates import likely_rows, near_duplicates
 from foldwise.llm.substring_dedup import WINDOW, drop_repeated_passages
 
 SCHEMA = "doc_id long, text string, id long, place string"
@@ -119,3 +120,10 @@ def test_join_with_a_key_that_holds_most_rows(spark):
     found = join_counted(rows, counted, ["k"], ["id"], 30_000)
     want = rows.join(counted, "k")
     assert found.count() == want.count() and found.exceptAll(want.select(found.columns)).count() == 0
+
+
+def test_few_texts_are_moved_to_look_some_up(spark):
+    rows = spark.range(20_000).select("id", F.lit("made up").alias("text"))
+    found = likely_rows(rows, spark.range(0, 20_000, 100))
+    ids = {r.id for r in found.collect()}
+    assert found.columns == ["id", "text"] and set(range(0, 20_000, 100)) <= ids and len(ids) < 250
